@@ -443,6 +443,46 @@ def currency_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
         "Country", "Currency", "Expected_Currency").agg(F.count(F.lit(1)).alias("Rows"))
 
 
+# --- stored layers ---------------------------------------------------------------------
+
+def run_layers_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.plans.storage import run_layers
+    from ledgerflow.sources.storage import run_root
+    return run_layers(raw(spark, tables_dir), run_root(spark, "layers"))
+
+
+def rerun_single_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_03") -> DataFrame:
+    from ledgerflow.plans.storage import rerun_month, run_layers
+    from ledgerflow.sources.storage import run_root
+    r, root = raw(spark, tables_dir), run_root(spark, "rerun")
+    run_layers(r, root)
+    return rerun_month(r, root, year_month)
+
+
+def merge_raw_batches_into_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.plans.storage import merge_batches
+    from ledgerflow.sources.storage import run_root
+    root = run_root(spark, "merge")
+    return merge_batches(raw(spark, tables_dir), f"{root}/cleansed", f"{root}/quarantine")
+
+
+def scan_one_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_06") -> DataFrame:
+    from ledgerflow.plans.storage import read_layer, run_cleanse_stage
+    from ledgerflow.sources.storage import run_root
+    root = run_root(spark, "scan")
+    run_cleanse_stage(raw(spark, tables_dir), root)
+    return read_layer(spark, root, "cleansed", year_month)
+
+
+def export_curated_csv_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from ledgerflow.plans.storage import read_export
+    from ledgerflow.sources.sinks import export_csv_monthly
+    from ledgerflow.sources.storage import run_root
+    root = run_root(spark, "export")
+    export_csv_monthly(curated(spark, tables_dir), f"{root}/export/curated")
+    return read_export(spark, root, "curated")
+
+
 def render_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.generate.render import to_raw_text
     return to_raw_text(cleansed(spark, tables_dir))
