@@ -45,11 +45,14 @@ def _first_version(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
         return
     best = None
     for chunk in chunks:
+        if best is None and len(chunk) == 1:
+            best = chunk
+            continue
         cand = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
         best = cand.sort_values(ARRIVAL_ORDER, na_position="first", kind="mergesort").head(1)
     if best is not None:
         state.update((True,))
-        yield best[STREAM_COLUMNS]
+        yield best
 
 
 def read_raw_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
