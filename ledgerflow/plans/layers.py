@@ -16,9 +16,9 @@ DEFAULT_SKEW = SkewConfig()
 
 
 def prepare_session(spark: SparkSession) -> SparkSession:
-    """Session settings the layers rely on: UTC wall clock, month-only overwrites."""
+    """The session setting the layers rely on: a UTC wall clock (text times without an
+    offset are UTC). Sinks state their overwrite mode on each write."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     return spark
 
 
