@@ -87,14 +87,16 @@ class RuleConfig:
 class SkewConfig:
     """Splitting of heavy account series into time slices for the window stage.
 
-    A series (account, month) with more than ``hot_rows`` rows is cut into slices of
-    ``slice_s`` seconds; each slice also carries the rows of the ``lookback`` before it
-    and the ``lookahead`` after it, so every trailing window and neighbour test the
-    rules need stays exact. ``hot_rows=None`` disables splitting.
+    A series (account, month) with more than ``hot_rows`` rows is cut into time slices
+    holding about ``slice_rows`` rows each (never narrower than ``slice_s`` seconds,
+    which must cover the rules' lookback and lookahead); each slice also carries the rows
+    of the lookback before it and the lookahead after it, so every trailing window and
+    neighbour test the rules need stays exact. ``hot_rows=None`` disables splitting.
     """
 
     hot_rows: int | None = 1_000_000
-    slice_s: int = 6 * 3600
+    slice_s: int = 3600
+    slice_rows: int = 500_000
     max_hot_series: int = 100_000
 
 

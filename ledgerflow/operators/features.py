@@ -95,10 +95,15 @@ def hot_series(df: DataFrame, keys: list[str], skew: SkewConfig) -> DataFrame:
     pass it (a series above ``N / max_hot_series`` rows is one of fewer than that many),
     which bounds the size of the broadcast that marks hot rows.
     """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sec = F.unix_seconds(F.col("Timestamp")) if "Timestamp" in df.columns else F.col(SEC)
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min(sec).alias("_t0"), F.max(sec).alias("_t1"))
     total = counts.agg(F.sum("_n").alias("_total"))
     limit = F.greatest(F.lit(float(skew.hot_rows)), F.col("_total") / F.lit(float(skew.max_hot_series)))
-    return counts.crossJoin(total).filter(F.col("_n") > limit).select(*keys, F.lit(True).alias("_hot"))
+    # Slice width: the series' span shared out so each slice holds about slice_rows rows.
+    slices = F.ceil(F.col("_n") / F.lit(float(skew.slice_rows)))
+    width = F.greatest(F.lit(skew.slice_s), F.ceil((F.col("_t1") - F.col("_t0") + 1) / slices)).cast("long")
+    return counts.crossJoin(total).filter(F.col("_n") > limit).select(
+        *keys, F.lit(True).alias("_hot"), width.alias("_width"))
 
 
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
@@ -115,11 +120,13 @@ def _with_features_split(df: DataFrame, keys: list[str], cfg: RuleConfig, skew:
     back, ahead, size = cfg.lookback_s, cfg.lookahead_s, skew.slice_s
     if size < back + ahead:
         raise ValueError("slice_s must cover the lookback and the lookahead")
-    hot = F.broadcast((hot if hot is not None else hot_series(df, keys, skew)).select(*keys, "_hot"))
+    hot = F.broadcast((hot if hot is not None else hot_series(df, keys, skew)).select(*keys, "_hot", "_width"))
     marked = df.alias("d").join(hot.alias("h"), _null_safe_on(df, hot, keys), "left")
-    marked = marked.select("d.*", F.coalesce(F.col("h._hot"), F.lit(False)).alias("_hot"))
+    marked = marked.select("d.*", F.coalesce(F.col("h._hot"), F.lit(False)).alias("_hot"),
+                           F.greatest(F.coalesce(F.col("h._width"), F.lit(size)), F.lit(size)).alias("_width"))
 
-    k = F.floor(F.col(SEC) / F.lit(size)).cast("long")
+    size = F.col("_width")
+    k = F.floor(F.col(SEC) / size).cast("long")
     copy = F.struct
     copies = F.when(
         F.col("_hot"),
@@ -140,7 +147,7 @@ def _with_features_split(df: DataFrame, keys: list[str], cfg: RuleConfig, skew:
     feats = exploded.withColumns(_feature_columns(keys + [SLICE], cfg, carry)).filter(F.col(CORE)).drop(CORE)
     if exact_neighbours:
         feats = _restore_far_neighbours(feats, keys)
-    return feats.drop(SLICE, "_hot")
+    return feats.drop(SLICE, "_hot", "_width")
 
 
 def _restore_far_neighbours(feats: DataFrame, keys: list[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def hot_series_from_raw(raw: DataFrame, cfg: RuleConfig = RuleConfig(),
     never to the result; it spares the window stage a second pass over cleansing.
     """
     rows = with_event_time(raw.select("Account_Number", "Timestamp")).filter(F.col(PARSED).isNotNull())
-    rows = rows.select("Account_Number", F.date_format(F.col(PARSED), "yyyy_MM").alias("year_month"))
+    rows = rows.select("Account_Number", F.date_format(F.col(PARSED), "yyyy_MM").alias("year_month"),
+                       F.col(PARSED).alias("Timestamp"))
     return hot_series(rows, series_keys(cfg), skew)
 
 

@@ -14,7 +14,7 @@ def _labels(df):
             for r in df.collect()}
 
 
-@pytest.mark.parametrize("skew", [None, SkewConfig(hot_rows=1, slice_s=3300)], ids=["whole", "sliced"])
+@pytest.mark.parametrize("skew", [None, SkewConfig(hot_rows=1, slice_s=3300, slice_rows=2)], ids=["whole", "sliced"])
 def test_month_scope_labels(spark, skew):
     got = _labels(curate(cleansed_rows(spark), RuleConfig(), skew=skew))
     assert len(got) == len(CASES)
