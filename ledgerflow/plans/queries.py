@@ -289,8 +289,26 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
         "Cleansed_Rows", "Curated_Rows")
 
 
+def daily_alert_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: transactions, fraud-labelled and monitored ones (an alert queue's load)."""
+    return curated(spark, tables_dir).groupBy("Date").agg(
+        F.count(F.lit(1)).alias("Rows"),
+        F.count_if(F.col("Is_Fraud")).alias("Fraud_Rows"),
+        F.count_if(F.col("Need_Monitor")).alias("Monitor_Rows"),
+        F.count_if(F.col("Is_Fraud") | F.col("Need_Monitor")).alias("Alert_Rows"),
+    )
+
+
 # --- cleansed-layer reports ------------------------------------------------------------
 
+def merchant_decline_rates_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per merchant and month: transactions, declines and the decline rate (failing terminals)."""
+    return cleansed(spark, tables_dir).groupBy("Merchant_Name", "year_month").agg(
+        F.count(F.lit(1)).alias("Rows"), F.count_if(_declined()).alias("Declined_Rows")
+    ).withColumn("Decline_Rate", F.col("Declined_Rows") / F.col("Rows"))
+
+
+
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.distinct_months(cleansed(spark, tables_dir))
 

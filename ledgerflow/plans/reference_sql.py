@@ -253,6 +253,17 @@ SELECT (SELECT count(*) FROM raw_transactions) AS Raw_Rows,
   (SELECT count(*) FROM cleansed) AS Cleansed_Rows,
   (SELECT count(*) FROM cleansed) AS Curated_Rows"""
 
+DAILY_ALERT_VOLUME_SQL = f"""WITH {_CURATED}
+SELECT "Date", count(*) AS "Rows", count(*) FILTER (WHERE Is_Fraud) AS Fraud_Rows,
+  count(*) FILTER (WHERE Need_Monitor) AS Monitor_Rows,
+  count(*) FILTER (WHERE Is_Fraud OR Need_Monitor) AS Alert_Rows
+FROM curated GROUP BY 1"""
+
+MERCHANT_DECLINE_RATES_BY_MONTH_SQL = f"""WITH {_CLEANSED}
+SELECT Merchant_Name, year_month, count(*) AS "Rows", count(*) FILTER (WHERE Status = 'DECLINED') AS Declined_Rows,
+  (count(*) FILTER (WHERE Status = 'DECLINED'))::DOUBLE / count(*) AS Decline_Rate
+FROM cleansed GROUP BY Merchant_Name, year_month"""
+
 DISTINCT_MONTHS_SQL = f"WITH {_CLEANSED}\nSELECT DISTINCT year_month FROM cleansed"
 
 MONTHLY_ROW_COUNTS_SQL = f"WITH {_CLEANSED}\nSELECT year_month, count(*) AS n FROM cleansed GROUP BY year_month"

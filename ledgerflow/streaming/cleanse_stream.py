@@ -70,13 +70,22 @@ def cleanse_stream(raw_stream: DataFrame) -> tuple[DataFrame, DataFrame]:
     return first, rejected
 
 
-def run_stream_cleanse(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> None:
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def run_stream_cleanse(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
+                       state_store: str | None = ROCKSDB) -> None:
     """Runs the cleansing stream over everything available under ``source``, then stops.
 
     Writes ``root/cleansed`` (by ``year_month``) and ``root/quarantine``; checkpoints
-    live in ``root/_checkpoints`` so the next run continues where this one stopped.
+    live in ``root/_checkpoints`` so the next run continues where this one stopped. The
+    per-ID state grows with every ID ever seen, so it is kept in RocksDB (on local disk,
+    snapshotted to the checkpoint) rather than in executor memory; pass
+    ``state_store=None`` to keep the session's provider.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if state_store is not None:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", state_store)
     first, rejected = cleanse_stream(read_raw_stream(spark, source, files_per_batch))
     q1 = (rejected.writeStream.format("parquet").option("path", f"{root}/quarantine")
           .option("checkpointLocation", f"{root}/_checkpoints/quarantine").trigger(availableNow=True).start())
