@@ -55,15 +55,32 @@ def curated(spark: SparkSession, tables_dir: str, cfg: RuleConfig = RuleConfig()
 # --- layers -------------------------------------------------------------------------
 
 def cleanse_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleansed(spark, tables_dir)
+    """The cleansing stage as a job: quarantine and cleansed layer stored by month, a CSV per
+    month exported; returns the stored cleansed layer."""
+    from ledgerflow.plans.storage import read_layer, run_cleanse_stage
+    from ledgerflow.sources.storage import run_root
+
+    root = run_root(spark, "cleanse")
+    run_cleanse_stage(raw(spark, tables_dir), root)
+    return read_layer(spark, root, "cleansed")
 
 
 def quarantine_bad_timestamps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleanse_layer(raw(spark, tables_dir))[1]
+    """Rows whose event time cannot be read, written to a quarantine table and read back."""
+    from ledgerflow.sources.storage import run_root
+
+    root = run_root(spark, "quarantine")
+    cleanse_layer(raw(spark, tables_dir))[1].write.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
 
 
 def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return curated(spark, tables_dir)
+    """Both stages as a job (each layer stored by month with its CSV export); returns the
+    stored curated layer."""
+    from ledgerflow.plans.storage import run_layers
+    from ledgerflow.sources.storage import run_root
+
+    return run_layers(raw(spark, tables_dir), run_root(spark, "curate"))
 
 
 def curate_continuous_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
