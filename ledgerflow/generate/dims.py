@@ -97,3 +97,7 @@ def currency_for(country: Column) -> Column:
     """UK gives GBP, USA gives USD, every other country EUR (euro area or not)."""
     c = F.upper(F.trim(country))
     return F.when(c == "UK", F.lit("GBP")).when(c == "USA", F.lit("USD")).otherwise(F.lit("EUR"))
+
+
+def with_currency(df: DataFrame, country: str = "Country", out: str = "Currency") -> DataFrame:
+    return df.withColumn(out, currency_for(F.col(country)))

@@ -58,6 +58,12 @@ def event_time(year_month: Column, seed: int, purpose: str, keys: list[Column],
     return F.timestamp_seconds(secs)
 
 
+def draw_timestamps(df: DataFrame, seed: int, keys: list[Column], hours: tuple[int, int] = (7, 23),
+                    purpose: str = "base-t", out: str = "Timestamp") -> DataFrame:
+    """Adds a uniform event time in the row's ``year_month`` within ``hours``."""
+    return df.withColumn(out, event_time(F.col("year_month"), seed, purpose, keys, hours))
+
+
 def assign_locations(df: DataFrame, places: DataFrame, seed: int, keys: list[Column],
                      mix: tuple[float, float, float] = (0.7, 0.2, 0.1)) -> DataFrame:
     """Home town (UK), another home town (UK, uniform over the other 15), or abroad.

@@ -166,6 +166,11 @@ def cleanse(raw: DataFrame, formats: Sequence[str] = TIMESTAMP_FORMATS,
     return cleansed, rejected
 
 
+def select_month(df: DataFrame, year_month: str) -> DataFrame:
+    """One month's rows; on a layer stored by month this reads only that month's folder."""
+    return df.filter(F.col("year_month") == F.lit(year_month))
+
+
 def prepare_for_rules(df: DataFrame) -> DataFrame:
     """The fields the rules read, with an empty Status, Country or Type read as unknown."""
     return df.withColumns(

@@ -187,3 +187,48 @@ def _restore_far_neighbours(feats: DataFrame, keys: list[str]) -> DataFrame:
         }
     ).drop("_pp", "_nn")
     return rest.unionByName(fixed)
+
+
+# Single-feature operators. Each adds its own window, so use ``with_features`` to get
+# several at once over one shuffle and one sort.
+
+def _ready(df: DataFrame) -> DataFrame:
+    from ledgerflow.operators.cleanse import prepare_for_rules
+
+    return df if "_status" in df.columns else prepare_for_rules(df)
+
+
+def _over(df: DataFrame, cfg: RuleConfig, names: list[str], carry: tuple[str, ...] = ()) -> DataFrame:
+    d = _ready(df).withColumn(SEC, F.unix_seconds(F.col("Timestamp")))
+    cols = _feature_columns(series_keys(cfg), cfg, carry)
+    return d.withColumns({n: cols[n] for n in names}).drop(SEC)
+
+
+def with_previous(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Prev_Timestamp``, ``Prev_Status``, ``Prev_Country``; NULL on a series' first row."""
+    return _over(df, cfg, ["Prev_Timestamp", "Prev_Status", "Prev_Country"])
+
+
+def with_next(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Next_Timestamp``, ``Next_Status``, ``Next_Country``; NULL on a series' last row."""
+    return _over(df, cfg, ["Next_Timestamp", "Next_Status", "Next_Country"])
+
+
+def with_gaps(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Prev_Delta_Min``, ``Next_Delta_Min``: whole seconds to the neighbours over 60."""
+    return _over(df, cfg, ["Prev_Delta_Min", "Next_Delta_Min"])
+
+
+def decline_count(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Decline_Count_10min``: declined rows in the trailing decline window."""
+    return _over(df, cfg, ["Decline_Count_10min"])
+
+
+def foreign_count(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Foreign_Count_45min``: foreign rows in the trailing burst window."""
+    return _over(df, cfg, ["Foreign_Count_45min"])
+
+
+def txn_count(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Txn_Count_5min``: all rows in the trailing velocity window."""
+    return _over(df, cfg, ["Txn_Count_5min"])

@@ -45,5 +45,18 @@ def monitor_type(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     )
 
 
+def fraud_type(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """``Fraud_Type`` alone: the first fraud rule that fires, else the empty string."""
+    return df.withColumn("Fraud_Type", first_match(fraud_rules(cfg)))
+
+
+def foreign_fallback(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """A foreign row that is not fraud is always monitored: one with no monitoring type
+    gets ``foreign_activity``. Needs ``Is_Fraud`` and ``Monitor_Type``."""
+    gap = foreign(cfg) & ~F.col("Is_Fraud") & (F.col("Monitor_Type") == F.lit(""))
+    return df.withColumn("Monitor_Type", F.when(gap, F.lit("foreign_activity")).otherwise(F.col("Monitor_Type"))
+                         ).withColumn("Need_Monitor", F.col("Monitor_Type") != F.lit(""))
+
+
 def drop_features(df: DataFrame, extra: Sequence[str] = ("_status", "_country", "_type")) -> DataFrame:
     return df.drop(*FEATURE_COLUMNS, *extra)

@@ -79,6 +79,15 @@ def high_velocity(cfg: RuleConfig = RuleConfig()) -> Column:
     return band & (F.col("_type") != F.lit("Deposit"))
 
 
+def foreign_activity(cfg: RuleConfig = RuleConfig()) -> Column:
+    """A known foreign country (not ``N/A``) on a row that is not fraud; needs ``Is_Fraud``.
+
+    The labels widen this with ``labels.foreign_fallback``: every foreign row that is not
+    fraud is monitored, ``N/A`` included.
+    """
+    return foreign(cfg) & (F.col("_country") != F.lit("N/A")) & ~F.col("Is_Fraud")
+
+
 def fraud_rules(cfg: RuleConfig = RuleConfig()) -> list[tuple[str, Column]]:
     return [
         ("repeated_declines", repeated_declines(cfg)),
