@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.config import CATEGORY_VOCABULARY, MISSING, RuleConfig
+from ledgerflow.config import MISSING, RuleConfig
 from ledgerflow.operators import reports
-from ledgerflow.operators.cleanse import PARSED, split_valid_time, with_event_time
+from ledgerflow.operators.cleanse import PARSED, prepare_for_rules, split_valid_time, with_event_time
 from ledgerflow.operators.rules import (
     back_to_back,
     foreign,
@@ -114,7 +114,6 @@ def high_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def international_decline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cfg = RuleConfig()
-    from ledgerflow.operators.cleanse import prepare_for_rules
     return prepare_for_rules(cleansed(spark, tables_dir)).filter(international_decline(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Country")
 
@@ -522,5 +521,3 @@ def render_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     from ledgerflow.generate.render import to_raw_text
     return to_raw_text(cleansed(spark, tables_dir))
 
-
-__all__ = [n for n in dir() if not n.startswith("_")]
