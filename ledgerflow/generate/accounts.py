@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.draws import uniform, uniform_between, uniform_int
+from ledgerflow.functions.scalars import with_totals
 from ledgerflow.generate.dims import home_cities
 
 ACCOUNT_SPAN = 90_000_000
@@ -53,7 +54,7 @@ def enrich_accounts(accounts: DataFrame, places: DataFrame, seed: int = 7) -> Da
     n = cities.agg(F.max("_n").alias("_n"))
     given = F.nullif(F.initcap(F.trim(F.col("Home_City"))), F.lit(""))
     drawn_idx = F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_n")).cast("int")
-    a = a.crossJoin(F.broadcast(total)).crossJoin(F.broadcast(n)).withColumn("_city_idx", drawn_idx)
+    a = with_totals(with_totals(a, total), n).withColumn("_city_idx", drawn_idx)
     a = a.join(F.broadcast(cities.select("_city_idx", F.col("City").alias("_drawn"))), "_city_idx", "left")
     return a.select(
         "Account_Number", "Current_Balance", "Usage_Weight",
@@ -68,7 +69,7 @@ def home_city_of_any(df: DataFrame, pool: DataFrame, places: DataFrame, seed: in
     cities = home_cities(places)
     n = cities.agg(F.max("_n").alias("_cn"))
     d = df.join(pool.select("Account_Number", F.col("Home_City").alias("_pool_city")), "Account_Number", "left")
-    d = d.crossJoin(F.broadcast(n)).withColumn(
+    d = with_totals(d, n).withColumn(
         "_city_idx", F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_cn")).cast("int"))
     d = d.join(F.broadcast(cities.select("_city_idx", F.col("City").alias("_drawn"))), "_city_idx", "left")
     return d.withColumn(out, F.coalesce("_pool_city", "_drawn")).drop("_pool_city", "_drawn", "_city_idx", "_cn")
@@ -105,10 +106,10 @@ def weighted_pick(slots: DataFrame, pool: DataFrame, u: Column, buckets_per_acco
     stats = iv.agg(F.max("_hi").alias("_total"), F.count(F.lit(1)).alias("_na"))
     stats = stats.withColumn("_width", F.greatest(
         F.ceil(F.col("_total") / (F.col("_na") * F.lit(buckets_per_account))), F.lit(1)).cast("long"))
-    iv = iv.crossJoin(F.broadcast(stats.select("_width"))).withColumn(
+    iv = with_totals(iv, stats.select("_width")).withColumn(
         "_bucket", F.explode(F.sequence(F.floor(F.col("_lo") / F.col("_width")),
                                         F.floor((F.col("_hi") - 1) / F.col("_width")))))
-    s = slots.crossJoin(F.broadcast(stats)).withColumn(
+    s = with_totals(slots, stats).withColumn(
         "_target", F.least(F.floor(u * F.col("_total")).cast("long"), F.col("_total") - 1))
     s = s.withColumn("_bucket", F.floor(F.col("_target") / F.col("_width")))
     picked = s.join(iv.select("_bucket", "_lo", "_hi", F.col("Account_Number").alias("_acct"),

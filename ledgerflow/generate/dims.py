@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.draws import uniform
+from ledgerflow.functions.scalars import with_totals
 
 # Merchants of the rapid small-payment scenario (the digital and ride pools' staples).
 VELOCITY_MERCHANTS = ("Tunecloud", "Ridehop", "Appshelf")
@@ -89,7 +90,7 @@ def pick_foreign_country(df: DataFrame, places: DataFrame, u: Column, out: str =
     """A foreign country drawn in proportion to its draw slots."""
     fs = foreign_slots(places)
     n = fs.agg(F.max("_n").alias("_fn"))
-    d = df.crossJoin(F.broadcast(n)).withColumn("_slot", F.floor(u * F.col("_fn")).cast("int")).drop("_fn")
+    d = with_totals(df, n).withColumn("_slot", F.floor(u * F.col("_fn")).cast("int")).drop("_fn")
     return d.join(F.broadcast(fs.select("_slot", F.col("Country").alias(out))), "_slot", "left").drop("_slot")
 
 

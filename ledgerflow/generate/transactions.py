@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import GeneratorConfig
 from ledgerflow.functions.draws import uniform, uniform_between, uniform_int
+from ledgerflow.functions.scalars import with_totals
 from ledgerflow.generate.dims import home_cities, merchant_pools, pick_foreign_country, pick_merchant
 
 BASE_TYPES = ("Withdrawal", "Payment", "Transfer")
@@ -29,16 +30,24 @@ def plan_volume(spark: SparkSession, cfg: GeneratorConfig = GeneratorConfig(),
                     F.floor(base * rate).cast("long").alias("Instances"))
 
 
+def months_of(cfg: GeneratorConfig = GeneratorConfig()) -> list[str]:
+    return [f"{cfg.year:04d}_{m:02d}" for m in range(1, 13)]
+
+
 def expand_plan(spark: SparkSession, plan: DataFrame, count_col: str, out: str) -> DataFrame:
     """One row per (month, index) with index below the month's count.
 
-    ``range`` up to the largest count, joined to the 12-row plan and filtered: the rows
-    are generated in parallel partitions, not listed on the driver.
+    The plan has one row per month, so its counts are read on the driver; each month's
+    rows are then a ``range`` generated in parallel partitions, never listed.
     """
-    top = plan.agg(F.max(count_col).alias("_top")).first()["_top"] or 0
-    ids = spark.range(int(top)).withColumnRenamed("id", out)
-    return ids.crossJoin(F.broadcast(plan.select("year_month", count_col))).filter(
-        F.col(out) < F.col(count_col)).drop(count_col)
+    counts = sorted((r["year_month"], int(r[count_col])) for r in plan.select("year_month", count_col).collect())
+    parts = [spark.range(n).select(F.lit(ym).alias("year_month"), F.col("id").alias(out)) for ym, n in counts]
+    if not parts:
+        return spark.range(0).select(F.lit("").alias("year_month"), F.col("id").alias(out))
+    df = parts[0]
+    for p in parts[1:]:
+        df = df.unionByName(p)
+    return df
 
 
 def month_start(year_month: Column) -> Column:
@@ -74,8 +83,8 @@ def assign_locations(df: DataFrame, places: DataFrame, seed: int, keys: list[Col
     u = uniform(seed, "loc-mix", *keys)
     cities = home_cities(places)
     n = cities.agg(F.max("_n").alias("_cn"))
-    d = df.join(F.broadcast(cities.select(F.col("City").alias("Home_City"), F.col("_city_idx").alias("_home_idx"))),
-                "Home_City", "left").crossJoin(F.broadcast(n))
+    d = with_totals(df.join(F.broadcast(cities.select(F.col("City").alias("Home_City"),
+                                                      F.col("_city_idx").alias("_home_idx"))), "Home_City", "left"), n)
     j = uniform_int(F.lit(0), F.col("_cn") - 2, seed, "loc-other", *keys)
     d = d.withColumn("_other_idx", F.when(F.col("_home_idx").isNotNull() & (j >= F.col("_home_idx")), j + 1)
                      .otherwise(j).cast("int"))

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import RuleConfig, SkewConfig
+from ledgerflow.functions.scalars import with_totals
 
 SEC = "_sec"
 SLICE = "_slice"
@@ -102,7 +103,7 @@ def hot_series(df: DataFrame, keys: list[str], skew: SkewConfig) -> DataFrame:
     # Slice width: the series' span shared out so each slice holds about slice_rows rows.
     slices = F.ceil(F.col("_n") / F.lit(float(skew.slice_rows)))
     width = F.greatest(F.lit(skew.slice_s), F.ceil((F.col("_t1") - F.col("_t0") + 1) / slices)).cast("long")
-    return counts.crossJoin(total).filter(F.col("_n") > limit).select(
+    return with_totals(counts, total).filter(F.col("_n") > limit).select(
         *keys, F.lit(True).alias("_hot"), width.alias("_width"))
 
 

@@ -20,7 +20,7 @@ from ledgerflow.generate.dims import currency_for
 from ledgerflow.generate.ledger import settle
 from ledgerflow.generate.render import to_raw_rows, transaction_id
 from ledgerflow.generate.scenarios import SCENARIOS, choose_scenarios, expand
-from ledgerflow.generate.transactions import assign_locations, base_rows, expand_plan, plan_volume
+from ledgerflow.generate.transactions import assign_locations, base_rows, expand_plan, months_of, plan_volume
 from ledgerflow.generate.year import generate_year
 from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate, prepare_session
@@ -97,8 +97,8 @@ def inject_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     slots = expand_plan(spark, plan, "Base_Rows", "Slot")
     acc = assign_accounts(slots, pool, CFG.seed, CFG.external_share, key=("year_month", "Slot"))
     externals = acc.filter(F.col("Is_External")).select("year_month", "Account_Number").distinct()
-    candidates = pool.select("Account_Number").crossJoin(F.broadcast(plan.select("year_month"))).unionByName(
-        externals)
+    months = F.array(*[F.lit(m) for m in months_of(CFG)])
+    candidates = pool.select("Account_Number", F.explode(months).alias("year_month")).unionByName(externals)
     instances = expand_plan(spark, plan, "Instances", "Instance")
     return choose_scenarios(instances, candidates, CFG.seed).select(
         "year_month", "Instance", "Scenario", "Account_Number")
@@ -108,8 +108,8 @@ def scenario_instances(spark: SparkSession, tables_dir: str, scenario: str) -> D
     """One instance of ``scenario`` per pool account and month: a fresh account-month each."""
     accounts, merchants, places = _tables(spark, tables_dir)
     pool = enrich_accounts(accounts, places, CFG.seed)
-    months = plan_volume(spark, CFG).select("year_month")
-    inst = pool.crossJoin(F.broadcast(months)).select(
+    months = F.array(*[F.lit(m) for m in months_of(CFG)])
+    inst = pool.withColumn("year_month", F.explode(months)).select(
         "year_month", "Account_Number", "Home_City", "Current_Balance",
         (F.col("Account_Number") * 100 + F.substring("year_month", 6, 2).cast("long")).alias("Instance"),
         F.lit(scenario).alias("Scenario"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import MISSING, RuleConfig
+from ledgerflow.functions.scalars import with_totals
 from ledgerflow.operators import reports
 from ledgerflow.operators.cleanse import PARSED, prepare_for_rules, split_valid_time, with_event_time
 from ledgerflow.operators.rules import (
@@ -280,7 +281,7 @@ def label_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     dup_ids = c.groupBy("Transaction_ID").count().agg(F.count_if(F.col("count") > 1).alias("unique_ids"))
     kept = base.agg(F.count(F.lit(1)).alias("_cleansed"))
-    laws = row_laws.crossJoin(dup_ids).crossJoin(kept).withColumn(
+    laws = with_totals(with_totals(row_laws, dup_ids), kept).withColumn(
         "rows_kept", F.abs(F.col("_cleansed") - F.col("_curated")))
     names = ["fraud_flag", "monitor_flag", "fraud_type_domain", "monitor_type_domain",
              "foreign_covered", "rows_kept", "unique_ids"]
@@ -293,12 +294,9 @@ def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     r = raw(spark, tables_dir)
     cl, quarantine = cleanse_layer(r)
     cu = curate(cl, hot=hot_series_from_raw(r))
-    counts = (
-        r.agg(F.count(F.lit(1)).alias("Raw_Rows"))
-        .crossJoin(quarantine.agg(F.count(F.lit(1)).alias("Quarantined_Rows")))
-        .crossJoin(cl.agg(F.count(F.lit(1)).alias("Cleansed_Rows")))
-        .crossJoin(cu.agg(F.count(F.lit(1)).alias("Curated_Rows")))
-    )
+    counts = r.agg(F.count(F.lit(1)).alias("Raw_Rows"))
+    for part, name in ((quarantine, "Quarantined_Rows"), (cl, "Cleansed_Rows"), (cu, "Curated_Rows")):
+        counts = with_totals(counts, part.agg(F.count(F.lit(1)).alias(name)))
     return counts.select(
         "Raw_Rows", "Quarantined_Rows",
         (F.col("Raw_Rows") - F.col("Quarantined_Rows") - F.col("Cleansed_Rows")).alias("Duplicates_Removed"),
@@ -357,7 +355,7 @@ def heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) ->
     c = cleansed(spark, tables_dir).filter(F.col("Account_Number").isNotNull())
     per = c.groupBy("Account_Number").agg(F.count(F.lit(1)).cast("double").alias("Rows_Estimate"))
     total = c.agg(F.count(F.lit(1)).cast("double").alias("_n"))
-    return per.crossJoin(total).filter(F.col("Rows_Estimate") >= F.lit(share) * F.col("_n")).select(
+    return with_totals(per, total).filter(F.col("Rows_Estimate") >= F.lit(share) * F.col("_n")).select(
         "Account_Number", "Rows_Estimate", (F.col("Rows_Estimate") / F.col("_n")).alias("Share"))
 
 
