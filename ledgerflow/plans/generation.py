@@ -46,6 +46,7 @@ def _scale(accounts: DataFrame) -> float:
 
 
 def enrich_account_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The account pool with default weights, activity shares and a home town for every account."""
     return _pool(spark, tables_dir)
 
 
@@ -54,6 +55,7 @@ def _slots(spark: SparkSession, n: int) -> DataFrame:
 
 
 def assign_transaction_accounts(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
+    """An account and opening balance for each of ``n`` slots: weighted pool draws or externals."""
     acc = assign_accounts(_slots(spark, n), _pool(spark, tables_dir), CFG.seed, CFG.external_share)
     return acc.select("Slot", "Account_Number", "Balance", "Is_External")
 
@@ -67,6 +69,7 @@ def _located(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
 
 
 def assign_transaction_locations(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
+    """Home town, another home town or a foreign country for each slot, in the 70/20/10 mix."""
     return _located(spark, tables_dir, n).select("Slot", "Account_Number", "Location", "Country")
 
 
@@ -76,21 +79,25 @@ def _based(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
 
 
 def assign_merchants(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
+    """A merchant for each slot from the pool its type and place allow."""
     return _based(spark, tables_dir, n).select(
         "Slot", "Merchant_Code", "Merchant_Name", "Category", "Channel", "Transaction_Mode")
 
 
 def base_transactions(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
+    """Ordinary withdrawals, payments and transfers in equal thirds with amounts in range."""
     return _based(spark, tables_dir, n).select(
         "Slot", "Type", "Merchant_Name", "Amount", "Category", "Channel", "Transaction_Mode")
 
 
 def currency_for_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The currency each place implies (GBP, USD, else EUR)."""
     _, _, places = _tables(spark, tables_dir)
     return places.select("Place", "Country", currency_for(F.col("Country")).alias("Currency"))
 
 
 def inject_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A scenario and an account for every planned scenario instance of the year."""
     accounts, _, places = _tables(spark, tables_dir)
     pool = enrich_accounts(accounts, places, CFG.seed)
     plan = plan_volume(spark, CFG, _scale(accounts))
@@ -129,38 +136,47 @@ def _inject(spark: SparkSession, tables_dir: str, scenario: str) -> DataFrame:
 
 
 def inject_decline_streaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decline streaks (three to five declines a minute apart), one per pool account and month, settled."""
     return _inject(spark, tables_dir, "decline_streak")
 
 
 def inject_retries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A decline then a smaller retry two minutes later, one per pool account and month, settled."""
     return _inject(spark, tables_dir, "retry")
 
 
 def inject_velocity_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Four to seven small payments within minutes, one burst per pool account and month, settled."""
     return _inject(spark, tables_dir, "velocity")
 
 
 def inject_high_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One large home payment per pool account and month, settled."""
     return _inject(spark, tables_dir, "high_amount")
 
 
 def inject_night_spends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One payment between midnight and four per pool account and month, settled."""
     return _inject(spark, tables_dir, "night_spend")
 
 
 def inject_foreign_declines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One declined payment abroad per pool account and month, settled."""
     return _inject(spark, tables_dir, "foreign_decline")
 
 
 def inject_foreign_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Two to four foreign payments ten minutes apart per pool account and month, settled."""
     return _inject(spark, tables_dir, "foreign_burst")
 
 
 def inject_travel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A home payment then a foreign one minutes later, per pool account and month, settled."""
     return _inject(spark, tables_dir, "travel")
 
 
 def generate_transaction_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A generated year of raw rows for the given pool, with scenarios and settled balances."""
     accounts, merchants, places = _tables(spark, tables_dir)
     return generate_year(accounts, merchants, places, CFG, _scale(accounts))
 

@@ -37,11 +37,13 @@ from ledgerflow.sources.tables import read_table
 
 
 def raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw table with its declared schema, in a UTC session."""
     prepare_session(spark)
     return read_table(spark, tables_dir, "raw_transactions")
 
 
 def cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cleansed layer as a lazy plan (nothing stored)."""
     return cleanse_layer(raw(spark, tables_dir))[0]
 
 
@@ -50,6 +52,7 @@ def _hot(spark: SparkSession, tables_dir: str, cfg: RuleConfig) -> DataFrame:
 
 
 def curated(spark: SparkSession, tables_dir: str, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """The curated layer as a lazy plan, heavy series counted on the raw table."""
     return curate(cleansed(spark, tables_dir), cfg, hot=_hot(spark, tables_dir, cfg))
 
 
@@ -85,6 +88,7 @@ def curate_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def curate_continuous_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Curated labels with windows and neighbours running across month ends."""
     return curated(spark, tables_dir, RuleConfig(scope="continuous"))
 
 
@@ -95,18 +99,21 @@ def _featured(spark: SparkSession, tables_dir: str, cfg: RuleConfig = RuleConfig
 
 
 def repeated_decline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that are the third or later decline on their account within ten minutes."""
     cfg = RuleConfig()
     return _featured(spark, tables_dir, cfg).filter(repeated_declines(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Decline_Count_10min")
 
 
 def foreign_burst_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign rows with another foreign row on the account in the 45 minutes up to them."""
     cfg = RuleConfig()
     return _featured(spark, tables_dir, cfg).filter(foreign_burst(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Country", "Foreign_Count_45min")
 
 
 def high_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of 2,000 or more, in any currency and status."""
     cfg = RuleConfig()
     # A row-local rule: no window, so no shuffle beyond cleansing's de-duplication.
     return cleansed(spark, tables_dir).filter(high_amount(cfg)).select(
@@ -114,12 +121,14 @@ def high_amount_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def international_decline_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Declined rows abroad (``N/A`` counts as abroad)."""
     cfg = RuleConfig()
     return prepare_for_rules(cleansed(spark, tables_dir)).filter(international_decline(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Country")
 
 
 def impossible_travel_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign rows at most 30 minutes after a home row on the same account."""
     cfg = RuleConfig()
     return _featured(spark, tables_dir, cfg).filter(impossible_travel(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Prev_Country", "Country",
@@ -127,6 +136,7 @@ def impossible_travel_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def back_to_back_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A decline directly followed by a completion within ten minutes; both rows, each with its pair."""
     cfg = RuleConfig()
     f = _featured(spark, tables_dir, cfg, carry=("Transaction_ID",))
     pair = F.when(F.col("_status") == F.lit("DECLINED"), F.col("Next_Transaction_ID")).otherwise(
@@ -136,24 +146,28 @@ def back_to_back_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def night_high_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of 1,000 or more between midnight and 05:59:59 UTC."""
     cfg = RuleConfig()
     return cleansed(spark, tables_dir).filter(night_high(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Amount")
 
 
 def high_velocity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-deposit rows that are the fourth to seventh on the account within five minutes."""
     cfg = RuleConfig()
     return _featured(spark, tables_dir, cfg).filter(high_velocity(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Type", "Txn_Count_5min")
 
 
 def high_velocity_uncapped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """High-velocity alerts with no upper bound on the five-minute count."""
     cfg = RuleConfig(velocity_high=None)
     return _featured(spark, tables_dir, cfg).filter(high_velocity(cfg)).select(
         "Transaction_ID", "Account_Number", "Timestamp", "Type", "Txn_Count_5min")
 
 
 def velocity_cap_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-deposit rows with eight or more rows in five minutes (above the capped band)."""
     cfg = RuleConfig()
     over = (F.col("Txn_Count_5min") > F.lit(cfg.velocity_high)) & (F.col("_type") != F.lit("Deposit"))
     return _featured(spark, tables_dir, cfg).filter(over).select(
@@ -161,6 +175,7 @@ def velocity_cap_overflow(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def foreign_activity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Foreign rows that are not fraud, with the monitoring type they carry."""
     cfg = RuleConfig()
     labelled = label(_featured(spark, tables_dir, cfg), cfg)
     return labelled.filter(foreign(cfg) & ~F.col("Is_Fraud")).select(
@@ -168,20 +183,24 @@ def foreign_activity_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud flag and type of every cleansed row."""
     return curated(spark, tables_dir).select("Transaction_ID", "Is_Fraud", "Fraud_Type")
 
 
 def monitor_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitoring flag and type of every cleansed row."""
     return curated(spark, tables_dir).select("Transaction_ID", "Need_Monitor", "Monitor_Type")
 
 
 def rolling_window_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trailing decline, foreign and all-row counts of every row in its account-month."""
     return _featured(spark, tables_dir).select(
         "Transaction_ID", "Account_Number", "year_month",
         "Decline_Count_10min", "Foreign_Count_45min", "Txn_Count_5min")
 
 
 def transaction_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Previous and next row context and gaps of every row in its account-month."""
     return _featured(spark, tables_dir, exact_neighbours=True).select(
         "Transaction_ID", "Account_Number", "year_month",
         "Prev_Timestamp", "Prev_Status", "Prev_Country",
@@ -192,6 +211,7 @@ def transaction_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- label reports --------------------------------------------------------------------
 
 def scope_relabel_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose labels differ between month scope and continuous scope."""
     base = cleansed(spark, tables_dir)
     month = curate(base, RuleConfig(), hot=_hot(spark, tables_dir, RuleConfig())).select(
         "Transaction_ID", F.col("Fraud_Type").alias("Month_Fraud_Type"),
@@ -209,11 +229,13 @@ def scope_relabel_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fraud_type_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud-labelled rows per month and type."""
     return (curated(spark, tables_dir).filter(F.col("Fraud_Type") != F.lit(""))
             .groupBy("year_month", "Fraud_Type").agg(F.count(F.lit(1)).alias("Rows")))
 
 
 def monitor_type_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monitored rows per month and type."""
     return (curated(spark, tables_dir).filter(F.col("Monitor_Type") != F.lit(""))
             .groupBy("year_month", "Monitor_Type").agg(F.count(F.lit(1)).alias("Rows")))
 
@@ -223,6 +245,7 @@ def _declined():
 
 
 def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account: rows, declines, foreign, fraud and monitored rows, completed spend, first and last time."""
     c = curated(spark, tables_dir)
     foreign_row = (F.col("Country") != F.lit("UK")) & (F.col("Country") != F.lit(""))
     return c.groupBy("Account_Number").agg(
@@ -238,6 +261,7 @@ def account_risk_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_fraud_accounts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` accounts with the most fraud-labelled rows, ranked (ties by account number)."""
     c = curated(spark, tables_dir).filter(F.col("Account_Number").isNotNull())
     per = c.groupBy("Account_Number").agg(
         F.count_if(F.col("Is_Fraud")).alias("Fraud_Rows"), F.count(F.lit(1)).alias("Rows"))
@@ -248,12 +272,14 @@ def top_fraud_accounts(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
 
 
 def merchant_fraud_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud share of the rows of each cleansed merchant name."""
     return curated(spark, tables_dir).groupBy("Merchant_Name").agg(
         F.count(F.lit(1)).alias("Rows"), F.count_if(F.col("Is_Fraud")).alias("Fraud_Rows")
     ).withColumn("Fraud_Rate", F.col("Fraud_Rows") / F.col("Rows"))
 
 
 def country_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, declines, fraud, monitoring and distinct accounts per cleansed country."""
     return curated(spark, tables_dir).groupBy("Country").agg(
         F.count(F.lit(1)).alias("Rows"),
         F.count_if(_declined()).alias("Declined_Rows"),
@@ -264,13 +290,15 @@ def country_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def label_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations of the laws the curated labels must keep, one row per law (all 0 when correct)."""
     base = cleansed(spark, tables_dir)
     c = curate(base, hot=_hot(spark, tables_dir, RuleConfig()))
     fraud_names = [F.lit(x) for x in ("", "repeated_declines", "foreign_burst", "high_amount",
                                       "international_decline", "impossible_travel")]
     monitor_names = [F.lit(x) for x in ("", "back_to_back", "night_high", "high_velocity",
                                         "impossible_travel", "foreign_activity")]
-    uncovered = (F.col("Country") != F.lit("UK")) & (F.col("Country") != F.lit("")) & ~F.col("Is_Fraud") & ~F.col("Need_Monitor")
+    uncovered = ((F.col("Country") != F.lit("UK")) & (F.col("Country") != F.lit(""))
+                 & ~F.col("Is_Fraud") & ~F.col("Need_Monitor"))
     row_laws = c.agg(
         F.count_if(F.col("Is_Fraud") != (F.col("Fraud_Type") != F.lit(""))).alias("fraud_flag"),
         F.count_if(F.col("Need_Monitor") != (F.col("Monitor_Type") != F.lit(""))).alias("monitor_flag"),
@@ -291,6 +319,7 @@ def label_consistency_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Row counts from raw through quarantine and de-duplication to the cleansed and curated layers."""
     r = raw(spark, tables_dir)
     cl, quarantine = cleanse_layer(r)
     cu = curate(cl, hot=hot_series_from_raw(r))
@@ -324,25 +353,30 @@ def merchant_decline_rates_by_month(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def distinct_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The months present in the cleansed layer."""
     return reports.distinct_months(cleansed(spark, tables_dir))
 
 
 def monthly_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed rows per month."""
     return reports.monthly_counts(cleansed(spark, tables_dir))
 
 
 def hourly_decline_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows, declines and decline rate per UTC hour of day."""
     return cleansed(spark, tables_dir).groupBy(F.hour("Timestamp").cast("int").alias("Hour")).agg(
         F.count(F.lit(1)).alias("Rows"), F.count_if(_declined()).alias("Declined_Rows")
     ).withColumn("Decline_Rate", F.col("Declined_Rows") / F.col("Rows"))
 
 
 def approx_accounts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active accounts per month (HyperLogLog, 1% error)."""
     return cleansed(spark, tables_dir).groupBy("year_month").agg(
         F.approx_count_distinct("Account_Number", rsd=0.01).cast("double").alias("Accounts_Estimate"))
 
 
 def amount_quantiles_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile amount per category, with exact counts."""
     q = F.percentile_approx("Amount", [0.5, 0.9, 0.99], 10_000)
     agg = cleansed(spark, tables_dir).filter(F.col("Amount").isNotNull()).groupBy("Category").agg(
         F.count(F.lit(1)).alias("Rows"), q.alias("_q"))
@@ -360,17 +394,20 @@ def heavy_accounts(spark: SparkSession, tables_dir: str, share: float = 0.01) ->
 
 
 def month_rows_in_time_order(spark: SparkSession, tables_dir: str, year_month: str = "2024_06") -> DataFrame:
+    """One month's cleansed rows numbered 1..n in time order, without a single-task window."""
     month = cleansed(spark, tables_dir).filter(F.col("year_month") == F.lit(year_month))
     numbered = reports.number_in_order(month, ["Timestamp", "Transaction_ID"])
     return numbered.select("Row_Number", *CLEANSED_COLUMNS)
 
 
 def preview_first_rows(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` accounts with the smallest numbers (a repeatable top-n, not a scan)."""
     prepare_session(spark)
     return reports.preview(read_table(spark, tables_dir, "accounts"), n, ["Account_Number"])
 
 
 def account_month_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per account-month: first opening, last closing, completed debits and deposits."""
     c = cleansed(spark, tables_dir).filter(F.col("Account_Number").isNotNull())
     row = F.struct("Timestamp", "Transaction_ID", "Opening_Balance", "Closing_Balance")
     done = F.col("Status") == F.lit("COMPLETED")
@@ -394,11 +431,13 @@ def account_month_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- raw-layer reports -------------------------------------------------------------------
 
 def raw_counts_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows and distinct trimmed IDs per landing folder."""
     return raw(spark, tables_dir).groupBy("Load_Month").agg(
         F.count(F.lit(1)).alias("Rows"), F.count_distinct(F.trim("Transaction_ID")).alias("Distinct_IDs"))
 
 
 def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """IDs that arrive more than once, with copies, distinct versions and arrival span."""
     r = raw(spark, tables_dir)
     tid = F.coalesce(F.nullif(F.trim("Transaction_ID"), F.lit("")), F.lit(MISSING))
     others = [c for c in RAW_BASE_COLUMNS if c != "Transaction_ID"]
@@ -412,6 +451,7 @@ def duplicate_id_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_quality_by_load_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing folder, counts of each kind of bad value cleansing must handle."""
     r = raw(spark, tables_dir)
     rows = r.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_c"))
     rows = with_event_time(rows)
@@ -434,12 +474,14 @@ def data_quality_by_load_month(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def unmapped_category_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw category values outside the vocabulary (they cleanse to ``Other``)."""
     up, outside = reports.category_upper_outside_vocabulary()
     return raw(spark, tables_dir).filter(outside).groupBy(up.alias("Category_Upper")).agg(
         F.count(F.lit(1)).alias("Rows"))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows landed in a folder of another month than their event time, with the largest lag."""
     valid, _ = split_valid_time(raw(spark, tables_dir))
     ev = F.date_format(F.col(PARSED), "yyyy_MM")
     lag = F.floor((F.unix_micros("Ingested_At") - F.unix_micros(F.col(PARSED))) / F.lit(1_000_000))
@@ -449,6 +491,7 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def balance_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows whose balances disagree with their amount and status, one row per failed check."""
     r = raw(spark, tables_dir).filter(
         F.col("Opening_Balance").isNotNull() & F.col("Amount").isNotNull() & F.col("Closing_Balance").isNotNull())
     st, ty = F.lower(F.trim("Status")), F.lower(F.trim("Type"))
@@ -465,6 +508,7 @@ def balance_arithmetic_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def currency_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw (country, currency) pairs whose currency is not the one the country implies."""
     r = raw(spark, tables_dir)
     country, currency = F.upper(F.trim("Country")), F.upper(F.trim("Currency"))
     keep = country.isNotNull() & currency.isNotNull() & (country != "") & (currency != "") & (country != MISSING)
@@ -478,12 +522,14 @@ def currency_country_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
 # --- stored layers ---------------------------------------------------------------------
 
 def run_layers_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole stored chain in a fresh folder; returns the stored curated layer."""
     from ledgerflow.plans.storage import run_layers
     from ledgerflow.sources.storage import run_root
     return run_layers(raw(spark, tables_dir), run_root(spark, "layers"))
 
 
 def rerun_single_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_03") -> DataFrame:
+    """A stored run, then one month recomputed and replaced; returns the stored curated layer."""
     from ledgerflow.plans.storage import rerun_month, run_layers
     from ledgerflow.sources.storage import run_root
     r, root = raw(spark, tables_dir), run_root(spark, "rerun")
@@ -492,6 +538,7 @@ def rerun_single_month(spark: SparkSession, tables_dir: str, year_month: str = "
 
 
 def merge_raw_batches_into_cleansed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing folders upserted one by one into a stored cleansed table; returns the table."""
     from ledgerflow.plans.storage import merge_batches
     from ledgerflow.sources.storage import run_root
     root = run_root(spark, "merge")
@@ -499,6 +546,7 @@ def merge_raw_batches_into_cleansed(spark: SparkSession, tables_dir: str) -> Dat
 
 
 def scan_one_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_06") -> DataFrame:
+    """One month of a stored cleansed layer, read through partition pruning."""
     from ledgerflow.plans.storage import read_layer, run_cleanse_stage
     from ledgerflow.sources.storage import run_root
     root = run_root(spark, "scan")
@@ -507,6 +555,7 @@ def scan_one_month(spark: SparkSession, tables_dir: str, year_month: str = "2024
 
 
 def export_curated_csv_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The curated layer exported as one headed CSV per month and read back exactly."""
     from ledgerflow.plans.storage import read_export
     from ledgerflow.sources.sinks import export_csv_monthly
     from ledgerflow.sources.storage import run_root
@@ -516,6 +565,7 @@ def export_curated_csv_by_month(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def render_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleansed rows back in the 15-column raw text form (cleansing them again is the identity)."""
     from ledgerflow.generate.render import to_raw_text
     return to_raw_text(cleansed(spark, tables_dir))
 

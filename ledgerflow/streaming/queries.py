@@ -23,12 +23,15 @@ def _cleansed_root(spark: SparkSession, tables_dir: str, purpose: str) -> str:
 
 
 def stream_cleanse_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw rows cleansed as a stream in arrival order, keeping each ID's first-arriving version."""
     return read_stream_cleansed(spark, _cleansed_root(spark, tables_dir, "stream-cleanse"))
 
 
 def stream_curate_transactions(spark: SparkSession, tables_dir: str, lateness_s: int = 24 * 3600) -> DataFrame:
+    """The cleansed stream labelled as it arrives; rows later than ``lateness_s`` are set aside."""
     return run_stream_curate(spark, _cleansed_root(spark, tables_dir, "stream-curate"), lateness_s)
 
 
 def stream_monthly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running count of cleansed rows per month over the arriving stream."""
     return run_stream_monthly_counts(spark, _cleansed_root(spark, tables_dir, "stream-counts"))
