@@ -6,7 +6,7 @@ They read the stored tables (``raw_transactions``, ``accounts``, ``merchants``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import MISSING, RuleConfig
@@ -210,24 +210,48 @@ def transaction_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- label reports --------------------------------------------------------------------
 
-def scope_relabel_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows whose labels differ between month scope and continuous scope."""
-    base = cleansed(spark, tables_dir)
-    month = curate(base, RuleConfig(), hot=_hot(spark, tables_dir, RuleConfig())).select(
+def month_edges(after_start_s: int, before_end_s: int) -> Column:
+    """Rows less than ``after_start_s`` after their month's start or at most
+    ``before_end_s`` before its end."""
+    sec = F.unix_seconds(F.col("Timestamp"))
+    start = F.trunc(F.col("Timestamp"), "month")
+    ms = F.unix_date(start).cast("long") * 86400
+    me = F.unix_date(F.add_months(start, 1)).cast("long") * 86400
+    return ((sec - ms) < F.lit(after_start_s)) | ((me - sec) <= F.lit(before_end_s))
+
+
+def relabel_diff(cleansed_rows: DataFrame, hot_month: DataFrame | None = None,
+                 hot_continuous: DataFrame | None = None) -> DataFrame:
+    """Rows whose labels differ between month scope and continuous scope.
+
+    Only a row whose windows or next neighbour reach over a month boundary can differ,
+    and its labels under either scope read only rows within the lookback plus lookahead
+    of that boundary. Both scopes are therefore labelled on that thin band of rows (a
+    fraction of a percent of a year), not on the whole table.
+    """
+    cfg, cont_cfg = RuleConfig(), RuleConfig(scope="continuous")
+    margin = cfg.lookback_s + cfg.lookahead_s
+    band = cleansed_rows.filter(month_edges(margin, margin))
+    target = month_edges(cfg.lookback_s, cfg.lookahead_s)
+    month = curate(band, cfg, hot=hot_month).filter(target).select(
         "Transaction_ID", F.col("Fraud_Type").alias("Month_Fraud_Type"),
         F.col("Monitor_Type").alias("Month_Monitor_Type"))
-    cont_cfg = RuleConfig(scope="continuous")
-    cont = curate(base, cont_cfg, hot=_hot(spark, tables_dir, cont_cfg)).select(
+    cont = curate(band, cont_cfg, hot=hot_continuous).filter(target).select(
         "Transaction_ID", F.col("Fraud_Type").alias("Continuous_Fraud_Type"),
         F.col("Monitor_Type").alias("Continuous_Monitor_Type"))
-    both = month.join(cont, "Transaction_ID")
     changed = (F.col("Month_Fraud_Type") != F.col("Continuous_Fraud_Type")) | (
         F.col("Month_Monitor_Type") != F.col("Continuous_Monitor_Type"))
-    return both.filter(changed).select(
+    return month.join(cont, "Transaction_ID").filter(changed).select(
         "Transaction_ID", "Month_Fraud_Type", "Continuous_Fraud_Type",
         "Month_Monitor_Type", "Continuous_Monitor_Type")
 
 
+def scope_relabel_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose labels differ between month scope and continuous scope (see ``relabel_diff``)."""
+    return relabel_diff(cleansed(spark, tables_dir), _hot(spark, tables_dir, RuleConfig()),
+                        _hot(spark, tables_dir, RuleConfig(scope="continuous")))
+
+
 def fraud_type_counts_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fraud-labelled rows per month and type."""
     return (curated(spark, tables_dir).filter(F.col("Fraud_Type") != F.lit(""))

@@ -40,3 +40,14 @@ def test_velocity_cap_can_be_lifted(spark):
     capped = f.filter(high_velocity(RuleConfig())).count()
     uncapped = f.filter(high_velocity(RuleConfig(velocity_high=None))).count()
     assert uncapped >= capped == 3
+
+
+def test_band_relabel_diff_equals_the_full_comparison(spark):
+    from ledgerflow.plans.queries import relabel_diff
+
+    base = cleansed_rows(spark)
+    month = _labels(curate(base, RuleConfig(), skew=None))
+    cont = _labels(curate(base, RuleConfig(scope="continuous"), skew=None))
+    full = {k for k in month if month[k][:2] != cont[k][:2]}
+    band = {r.Transaction_ID for r in relabel_diff(base).collect()}
+    assert band == full and len(full) == 1
