@@ -122,3 +122,30 @@ def test_generated_year_is_cleansable_with_unique_ids(spark, sf001):
     assert year.filter((F.col("Status") == "declined") & (F.col("Closing_Balance") != F.col("Opening_Balance"))
                        ).count() == 0
     year.unpersist()
+
+
+def test_scenarios_are_drawn_uniformly(spark, sf001):
+    df = g.inject_scenarios(spark, sf001).cache()
+    n = df.count()
+    sd = math.sqrt(n * (1 / 8) * (7 / 8))
+    for name, c in df.groupBy("Scenario").count().collect():
+        assert abs(c - n / 8) <= 4 * sd, name
+    df.unpersist()
+
+
+def test_merchants_are_uniform_within_each_pool(spark, sf001):
+    picked = g.assign_merchants(spark, sf001).join(
+        g.assign_transaction_locations(spark, sf001).select("Slot", "Country"), "Slot").join(
+        g.base_transactions(spark, sf001).select("Slot", "Type"), "Slot")
+    pool = F.when(F.col("Type") == "Withdrawal", "atm").when(F.col("Type") == "Transfer", "transfer").when(
+        F.col("Country") == "UK", "home").otherwise("abroad")
+    counts = picked.groupBy(pool.alias("pool"), "Merchant_Name").count().collect()
+    sizes = {"atm": 4, "transfer": 1, "home": 10, "abroad": 19}
+    by_pool = {}
+    for r in counts:
+        by_pool.setdefault(r.pool, []).append(r["count"])
+    for name, cs in by_pool.items():
+        assert len(cs) == sizes[name], name
+        n, k = sum(cs), sizes[name]
+        sd = math.sqrt(n * (1 / k) * (1 - 1 / k))
+        assert all(abs(c - n / k) <= 4 * sd + 1e-9 for c in cs), name
