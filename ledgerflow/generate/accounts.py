@@ -55,7 +55,7 @@ def enrich_accounts(accounts: DataFrame, places: DataFrame, seed: int = 7) -> Da
     given = F.nullif(F.initcap(F.trim(F.col("Home_City"))), F.lit(""))
     drawn_idx = F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_n")).cast("int")
     a = with_totals(with_totals(a, total), n).withColumn("_city_idx", drawn_idx)
-    a = a.join(F.broadcast(cities.select("_city_idx", F.col("City").alias("_drawn"))), "_city_idx", "left")
+    a = a.join(cities.select("_city_idx", F.col("City").alias("_drawn")), "_city_idx", "left")
     return a.select(
         "Account_Number", "Current_Balance", "Usage_Weight",
         (F.col("Usage_Weight") / F.col("_total")).alias("Share"),
@@ -71,7 +71,7 @@ def home_city_of_any(df: DataFrame, pool: DataFrame, places: DataFrame, seed: in
     d = df.join(pool.select("Account_Number", F.col("Home_City").alias("_pool_city")), "Account_Number", "left")
     d = with_totals(d, n).withColumn(
         "_city_idx", F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_cn")).cast("int"))
-    d = d.join(F.broadcast(cities.select("_city_idx", F.col("City").alias("_drawn"))), "_city_idx", "left")
+    d = d.join(cities.select("_city_idx", F.col("City").alias("_drawn")), "_city_idx", "left")
     return d.withColumn(out, F.coalesce("_pool_city", "_drawn")).drop("_pool_city", "_drawn", "_city_idx", "_cn")
 
 

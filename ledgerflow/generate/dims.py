@@ -1,8 +1,9 @@
 """Dimension lookups for generation: merchant pools and places, indexed for equi-joins.
 
-The merchant and place tables are fixed-size dimensions (they do not grow with the
-transaction volume), so they are broadcast; every draw then becomes an equi-join on
-``(pool, index)`` instead of a per-row search.
+Every draw becomes an equi-join on ``(pool, index)`` instead of a per-row search. The
+joins carry no broadcast hint: adaptive execution measures the dimension at run time and
+broadcasts it when it is small (as the merchant and place tables are), and keeps a
+shuffle join when it is not.
 """
 
 from __future__ import annotations
@@ -65,10 +66,10 @@ def pick_merchant(df: DataFrame, pools: DataFrame, pool_col: str, u: Column,
     sizes = pools.select(F.col("_pool"), F.col("_n")).distinct()
     cols = ["Merchant_Code", "Merchant_Name", "Min_Amount", "Max_Amount", "Category", "Channel",
             "Transaction_Mode"]
-    d = df.join(F.broadcast(sizes).withColumnRenamed("_pool", pool_col), pool_col, "left")
+    d = df.join(sizes.withColumnRenamed("_pool", pool_col), pool_col, "left")
     d = d.withColumn("_idx", F.floor(u * F.col("_n")).cast("int")).drop("_n")
     picked = pools.select(F.col("_pool").alias(pool_col), "_idx", *[F.col(c).alias(prefix + c) for c in cols])
-    return d.join(F.broadcast(picked), [pool_col, "_idx"], "left").drop("_idx")
+    return d.join(picked, [pool_col, "_idx"], "left").drop("_idx")
 
 
 def home_cities(places: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def pick_foreign_country(df: DataFrame, places: DataFrame, u: Column, out: str =
     fs = foreign_slots(places)
     n = fs.agg(F.max("_n").alias("_fn"))
     d = with_totals(df, n).withColumn("_slot", F.floor(u * F.col("_fn")).cast("int")).drop("_fn")
-    return d.join(F.broadcast(fs.select("_slot", F.col("Country").alias(out))), "_slot", "left").drop("_slot")
+    return d.join(fs.select("_slot", F.col("Country").alias(out)), "_slot", "left").drop("_slot")
 
 
 def currency_for(country: Column) -> Column:

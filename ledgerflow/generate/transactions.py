@@ -83,12 +83,12 @@ def assign_locations(df: DataFrame, places: DataFrame, seed: int, keys: list[Col
     u = uniform(seed, "loc-mix", *keys)
     cities = home_cities(places)
     n = cities.agg(F.max("_n").alias("_cn"))
-    d = with_totals(df.join(F.broadcast(cities.select(F.col("City").alias("Home_City"),
-                                                      F.col("_city_idx").alias("_home_idx"))), "Home_City", "left"), n)
+    d = with_totals(df.join(cities.select(F.col("City").alias("Home_City"), F.col("_city_idx").alias("_home_idx")),
+                            "Home_City", "left"), n)
     j = uniform_int(F.lit(0), F.col("_cn") - 2, seed, "loc-other", *keys)
     d = d.withColumn("_other_idx", F.when(F.col("_home_idx").isNotNull() & (j >= F.col("_home_idx")), j + 1)
                      .otherwise(j).cast("int"))
-    d = d.join(F.broadcast(cities.select(F.col("_city_idx").alias("_other_idx"), F.col("City").alias("_other"))),
+    d = d.join(cities.select(F.col("_city_idx").alias("_other_idx"), F.col("City").alias("_other")),
                "_other_idx", "left")
     d = d.withColumn("_band", F.when(u < F.lit(mix[0]), 0).when(u < F.lit(mix[0] + mix[1]), 1).otherwise(2))
     d = pick_foreign_country(d, places, uniform(seed, "loc-country", *keys), out="_abroad_country")
