@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 def with_totals(df: DataFrame, totals: DataFrame) -> DataFrame:
     """Adds the columns of ``totals``, a global aggregate of exactly one row, to each row.
 
-    The one row is broadcast, so this pairs each row with one value, never rows with rows.
+    The row is read as one scalar subquery (a struct of all its columns): Spark computes
+    it once, reuses it for every column taken from it, and evaluates it inside the rows'
+    projection, so no join is planned. A ``totals`` of more than one row is an error.
     """
-    return df.crossJoin(F.broadcast(totals))
+    row = totals.select(F.struct(*totals.columns)).scalar()
+    return df.withColumns({c: row[c] for c in totals.columns})
