@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontaminate, disclosure, simhash, toxicity
+from ledgerflow.llm import bpe, decontaminate, disclosure, language, mixing, neighbours, passages, simhash, toxicity
 from ledgerflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -67,3 +67,27 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Identifiers and revealing terms in every document, with a check sum of the identifiers."""
     found = disclosure.find_personal_data(_table(spark, sf_dir, "documents"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Log probability of every document under the mixing model and under plain word counts."""
+    docs = _table(spark, sf_dir, "documents")
+    return mixing.score_documents(docs, _fold(7) != 2).withColumn("held_out", _fold(7) == 2)
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages that repeat across documents, with the component of each."""
+    return passages.repeated_passages(_table(spark, sf_dir, "documents"))
+
+
+def language_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Language of every document, learned from two folds of three, with its spans."""
+    docs = _table(spark, sf_dir, "documents")
+    languages = language.fit(docs.filter(_fold(3) != 1))
+    return (docs.select("doc_id", (_fold(3) == 1).alias("held_out"), language.identify(F.col("text"), languages).alias("l"))
+            .select("doc_id", "held_out", F.col("l.lang").alias("lang_pred"), "l.score", "l.spans"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    return neighbours.nearest_neighbours(_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 20 == 0)

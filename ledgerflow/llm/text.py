@@ -26,10 +26,10 @@ def _inside(kind: str) -> np.ndarray:
 
 
 @cache
-def _lower() -> np.ndarray:
-    """Single-character lower case, so offsets stay those of the original text."""
+def _lower(reach: int = 0x20000) -> np.ndarray:
+    """Single-character lower case of code points below ``reach``, so offsets stay those of the text."""
     table = np.arange(_CODE_POINTS, dtype=np.uint32)
-    for c in range(0x20000):
+    for c in range(reach):
         low = chr(c).lower()
         if len(low) == 1:
             table[c] = ord(low)
@@ -69,7 +69,7 @@ class Words:
     """The words of a block of texts.
 
     A word is a run of characters of one kind: ``letters``, letters and digits (``alnum``), or
-    anything but ASCII white space (``plain``). ``starts``/``ends`` are positions in the joined block; ``first[d]`` is the
+    anything but ASCII white space (``plain``, where only A-Z are lower-cased). ``starts``/``ends`` are positions in the joined block; ``first[d]`` is the
     index of text ``d``'s first word and ``first[-1]`` the number of words; ``origin[d]`` is
     where text ``d`` begins.
     """
@@ -79,7 +79,7 @@ class Words:
         codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
         lengths = np.fromiter(map(len, texts), np.int64, len(texts))
         self.origin = np.concatenate(([0], np.cumsum(lengths + 1)[:-1]))
-        self.codes = _lower()[codes]
+        self.codes = _lower(128 if kind == "plain" else 0x20000)[codes]
         inside = _inside(kind)[codes]
         edge = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         if len(inside) and inside[0]:
