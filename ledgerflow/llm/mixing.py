@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from ledgerflow.sources.storage import run_root
 ORDERS = (1, 2, 3, 4, None)  # bytes of context; None: the word so far
 END_WORD = b"\n"
 RATE = 0.1
+BIAS = 0.3
 _GATES = 24
 
 
@@ -67,6 +69,14 @@ def spell(words: list[bytes], bits: int) -> Iterator[tuple[slice, np.ndarray, np
         yield slice(at, at + len(part)), slots, bit, np.repeat(np.arange(len(part)), lengths * 8)
 
 
+def _odds(zero: np.ndarray, one: np.ndarray) -> np.ndarray:
+    return np.log((one + np.float32(0.05)) / (zero + np.float32(0.05)))
+
+
+def _level(seen: np.ndarray, top: int) -> np.ndarray:
+    return np.minimum(np.log2(seen + 1), top).astype(np.int8)
+
+
 @dataclass
 class Mixer:
     """Count tables (predictor, bit value, slot) and the weights of each gate."""
@@ -75,27 +85,33 @@ class Mixer:
     counts: np.ndarray
     weights: np.ndarray
 
-    def _inputs(self, slots: np.ndarray, bit: np.ndarray, leave_out: bool) -> tuple[np.ndarray, np.ndarray]:
-        inputs, seen = np.empty((len(ORDERS) + 1, len(bit)), np.float32), []
-        inputs[-1] = 0.3
-        for k, at in enumerate(slots):
-            zero, one = self.counts[k, 0][at], self.counts[k, 1][at]
-            if leave_out:  # as if this occurrence of the word had not been counted
-                zero, one = np.maximum(zero - ~bit, 0), np.maximum(one - bit, 0)
-            inputs[k] = np.log((one + np.float32(0.05)) / (zero + np.float32(0.05)))
-            seen.append(zero + one)
-        level = lambda n, top: np.minimum(np.log2(n + 1).astype(np.int64), top)
-        return inputs, level(seen[-1], 5) * 4 + level(seen[-2], 3)
+    @cached_property
+    def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log odds of every slot, and how much the two gating contexts have been seen there."""
+        seen = self.counts[-2:].sum(axis=1)
+        return _odds(self.counts[:, 0], self.counts[:, 1]), _level(seen[1], 5), _level(seen[0], 3)
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """log10 probability of each word with its end."""
         out = np.zeros(len(words))
+        table, whole, four = self._tables
         for part, slots, bit, owner in spell(words, self.bits):
-            inputs, gate = self._inputs(slots, bit, False)
-            odds = np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
-            out[part] = np.bincount(owner, -np.log1p(np.exp(np.where(bit, -odds, odds))), part.stop - part.start) / np.log(10)
+            gate = whole[slots[-1]] * 4 + four[slots[-2]]
+            odds = np.float32(BIAS) * self.weights[-1][gate]
+            for k, at in enumerate(slots):
+                odds += self.weights[k][gate] * table[k][at]
+            np.negative(odds, out=odds, where=bit)
+            cost = np.log1p(np.exp(np.clip(odds, -20, 20, out=odds)))
+            out[part] = np.bincount(owner, -cost, part.stop - part.start) / np.log(10)
         return out
 
+    def _left_out(self, slots: np.ndarray, bit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Inputs and gate of words that are counted, as if this occurrence had not been."""
+        zero = np.stack([np.maximum(self.counts[k, 0][at] - ~bit, 0) for k, at in enumerate(slots)])
+        one = np.stack([np.maximum(self.counts[k, 1][at] - bit, 0) for k, at in enumerate(slots)])
+        inputs = np.concatenate((_odds(zero, one), np.full((1, len(bit)), BIAS, np.float32)))
+        return inputs, _level(zero[-1] + one[-1], 5) * 4 + _level(zero[-2] + one[-2], 3)
+
     def refine(self, words: list[bytes], weight: np.ndarray, tokens: int) -> None:
         """Follow the coding error along ``tokens`` words drawn by weight, each left out of its own counts."""
         if not len(words):
@@ -104,7 +120,7 @@ class Mixer:
         drawn = np.random.default_rng(1).choice(len(words), tokens, p=weight / weight.sum())
         for at in range(0, tokens, 500):
             _, slots, bit, _ = next(spell([words[k] for k in drawn[at:at + 500]], self.bits))
-            inputs, gate = self._inputs(slots, bit, True)
+            inputs, gate = self._left_out(slots, bit)
             odds = np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
             miss = bit - 1 / (1 + np.exp(-odds))
             slope = np.stack([np.bincount(gate, miss * x, _GATES) for x in inputs])
