@@ -90,8 +90,8 @@ class SkewConfig:
     A series (account, month) with more than ``hot_rows`` rows is cut into time slices
     holding about ``slice_rows`` rows each (never narrower than ``slice_s`` seconds,
     which must cover the rules' lookback and lookahead); each slice also carries the rows
-    of the lookback before it and the lookahead after it, so every trailing window and
-    neighbour test the rules need stays exact. ``hot_rows=None`` disables splitting.
+    of the lookback before it and the lookahead after it and the nearest row beyond them, so
+    every trailing count and neighbour equals that of the uncut series. ``hot_rows=None`` disables splitting.
     """
 
     hot_rows: int | None = 1_000_000

@@ -8,13 +8,18 @@ resolve the same way every run, and that order also satisfies the range frames'
 
 A heavy series (one account carrying a large share of all rows) would land in a single
 window task. With a :class:`SkewConfig`, series above a row threshold are cut into time
-slices; each slice also receives copies of the rows in the lookback before it and the
-lookahead after it, so the trailing counts and every neighbour test the rules make stay
-exact. Neighbours farther away than the halo are restored from per-slice summaries.
+slices; each slice also receives copies of the rows in the lookback before it, of those in
+the lookahead after it, and of the nearest row beyond either, so every count and every
+neighbour is the one the uncut series has.
+
+A trailing count is the running count up to now less the running count up to the window's
+start. Both only ever grow, so a row costs the same however many rows its window holds.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,8 +47,10 @@ def _feature_columns(keys: list[str], cfg: RuleConfig, carry: tuple[str, ...] =
     w = Window.partitionBy(*keys)
     ordered = w.orderBy(F.col(SEC), F.col("Timestamp"), F.col("Transaction_ID"))
 
-    def trailing(n: int):
-        return w.orderBy(F.col(SEC)).rangeBetween(-n, 0)
+    def trailing(counted: Column, n: int) -> Column:
+        running = w.orderBy(F.col(SEC))
+        until = [F.count_if(counted).over(running.rangeBetween(Window.unboundedPreceding, end)) for end in (0, -n - 1)]
+        return until[0] - until[1]
 
     prev_sec = F.lag(SEC).over(ordered)
     next_sec = F.lead(SEC).over(ordered)
@@ -61,22 +68,19 @@ def _feature_columns(keys: list[str], cfg: RuleConfig, carry: tuple[str, ...] =
         "Next_Country": F.lead("_country").over(ordered),
         "Prev_Delta_Min": (F.col(SEC) - prev_sec) / F.lit(60.0),
         "Next_Delta_Min": (next_sec - F.col(SEC)) / F.lit(60.0),
-        "Decline_Count_10min": F.count_if(F.col("_status") == F.lit("DECLINED"))
-        .over(trailing(cfg.decline_window_s)),
-        "Foreign_Count_45min": F.count_if(_is_foreign(cfg)).over(trailing(cfg.burst_window_s)),
-        "Txn_Count_5min": F.count(F.lit(1)).over(trailing(cfg.velocity_window_s)),
+        "Decline_Count_10min": trailing(F.col("_status") == F.lit("DECLINED"), cfg.decline_window_s),
+        "Foreign_Count_45min": trailing(_is_foreign(cfg), cfg.burst_window_s),
+        "Txn_Count_5min": trailing(F.lit(True), cfg.velocity_window_s),
     }
 
 
 def with_features(df: DataFrame, cfg: RuleConfig = RuleConfig(),
-                  skew: SkewConfig | None = None, exact_neighbours: bool = False,
-                  carry: tuple[str, ...] = (), hot: DataFrame | None = None) -> DataFrame:
+                  skew: SkewConfig | None = None, carry: tuple[str, ...] = (),
+                  hot: DataFrame | None = None) -> DataFrame:
     """Adds the eleven window feature columns to rule-ready rows (see ``prepare_for_rules``).
 
-    ``exact_neighbours`` restores neighbours that lie beyond a slice's halo; the rules
-    never need it, since such neighbours are too far away for any rule to fire.
     ``carry`` names extra columns whose previous and next values are added as
-    ``Prev_<c>`` and ``Next_<c>`` (within the halo only, like the rules' neighbours).
+    ``Prev_<c>`` and ``Next_<c>``.
     ``hot`` is the set of heavy series (``hot_series``); when omitted it is counted from
     ``df``, which costs one extra pass over the input. Any hot set gives the same result;
     it only decides which series are cut into slices.
@@ -86,7 +90,7 @@ def with_features(df: DataFrame, cfg: RuleConfig = RuleConfig(),
     if skew is None or skew.hot_rows is None:
         out = df.withColumns(_feature_columns(keys, cfg, carry))
         return out.drop(SEC)
-    return _with_features_split(df, keys, cfg, skew, exact_neighbours, carry, hot).drop(SEC)
+    return _with_features_split(df, keys, cfg, skew, carry, hot).drop(SEC)
 
 
 def hot_series(df: DataFrame, keys: list[str], skew: SkewConfig) -> DataFrame:
@@ -107,22 +111,18 @@ def hot_series(df: DataFrame, keys: list[str], skew: SkewConfig) -> DataFrame:
         *keys, F.lit(True).alias("_hot"), width.alias("_width"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
+def _same_series(keys: list[str]) -> Column:
+    """Rows ``d`` belong to the series ``h``; a NULL key is a series of its own."""
+    return reduce(Column.__and__, [F.col(f"d.{k}").eqNullSafe(F.col(f"h.{k}")) for k in keys])
 
 
 def _with_features_split(df: DataFrame, keys: list[str], cfg: RuleConfig, skew: SkewConfig,
-                         exact_neighbours: bool, carry: tuple[str, ...] = (),
-                         hot: DataFrame | None = None) -> DataFrame:
+                         carry: tuple[str, ...] = (), hot: DataFrame | None = None) -> DataFrame:
     back, ahead, size = cfg.lookback_s, cfg.lookahead_s, skew.slice_s
     if size < back + ahead:
         raise ValueError("slice_s must cover the lookback and the lookahead")
     hot = F.broadcast((hot if hot is not None else hot_series(df, keys, skew)).select(*keys, "_hot", "_width"))
-    marked = df.alias("d").join(hot.alias("h"), _null_safe_on(df, hot, keys), "left")
+    marked = df.alias("d").join(hot.alias("h"), _same_series(keys), "left")
     marked = marked.select("d.*", F.coalesce(F.col("h._hot"), F.lit(False)).alias("_hot"),
                            F.greatest(F.coalesce(F.col("h._width"), F.lit(size)), F.lit(size)).alias("_width"))
 
@@ -145,49 +145,29 @@ def _with_features_split(df: DataFrame, keys: list[str], cfg: RuleConfig, skew:
     exploded = marked.withColumn("_copy", F.explode(copies)).withColumns(
         {SLICE: F.col("_copy.s"), CORE: F.col("_copy.c")}
     ).drop("_copy")
-    feats = exploded.withColumns(_feature_columns(keys + [SLICE], cfg, carry)).filter(F.col(CORE)).drop(CORE)
-    if exact_neighbours:
-        feats = _restore_far_neighbours(feats, keys)
-    return feats.drop(SLICE, "_hot", "_width")
+    sliced = exploded.drop("_hot", "_width").unionByName(_far_neighbours(df, hot, keys, back, ahead))
+    return sliced.withColumns(_feature_columns(keys + [SLICE], cfg, carry)).filter(F.col(CORE)).drop(CORE, SLICE)
 
 
-def _restore_far_neighbours(feats: DataFrame, keys: list[str]) -> DataFrame:
-    """Fills neighbours of slice-edge rows whose true neighbour lies beyond the halo.
+def _far_neighbours(df: DataFrame, hot: DataFrame, keys: list[str], back: int, ahead: int) -> DataFrame:
+    """For each slice of a heavy series, the nearest rows on either side that its halo leaves out.
 
-    Only hot rows with no neighbour inside their slice need it. Each slice's first and
-    last rows are summarised (a few rows per slice), the neighbouring non-empty slice is
-    found with a window over those summaries, and the edge rows take its values.
+    Each slice offers its last row to the next slice that has rows and its first row to the
+    one before. These lie outside every trailing window of the slice they are copied to.
     """
-    hot = feats.filter(F.col("_hot"))
-    row = F.struct(F.col(SEC).alias("sec"), F.col("Timestamp").alias("ts"),
-                   F.col("Transaction_ID").alias("id"), F.col("_status").alias("st"),
-                   F.col("_country").alias("co"))
-    summary = hot.groupBy(*keys, SLICE).agg(F.min(row).alias("_first"), F.max(row).alias("_last"))
-    ws = Window.partitionBy(*keys).orderBy(SLICE)
-    summary = summary.select(*keys, SLICE, F.lag("_last").over(ws).alias("_p"), F.lead("_first").over(ws).alias("_n"))
-    edge = (F.col("_hot") & (F.col("Prev_Timestamp").isNull() | F.col("Next_Timestamp").isNull()))
-    edges = feats.filter(edge)
-    rest = feats.filter(~edge)
-    fixed = edges.alias("e").join(summary.alias("s"), _null_safe_on(edges, summary, keys + [SLICE]), "left")
-    p, n = F.col("s._p"), F.col("s._n")
-    first_in_slice, last_in_slice = F.col("e.Prev_Timestamp").isNull(), F.col("e.Next_Timestamp").isNull()
-    fixed = fixed.select(
-        "e.*",
-        F.when(first_in_slice, p).alias("_pp"),
-        F.when(last_in_slice, n).alias("_nn"),
-    ).withColumns(
-        {
-            "Prev_Timestamp": F.coalesce("Prev_Timestamp", F.col("_pp.ts")),
-            "Prev_Status": F.when(F.col("_pp").isNotNull(), F.col("_pp.st")).otherwise(F.col("Prev_Status")),
-            "Prev_Country": F.when(F.col("_pp").isNotNull(), F.col("_pp.co")).otherwise(F.col("Prev_Country")),
-            "Prev_Delta_Min": F.coalesce("Prev_Delta_Min", (F.col(SEC) - F.col("_pp.sec")) / F.lit(60.0)),
-            "Next_Timestamp": F.coalesce("Next_Timestamp", F.col("_nn.ts")),
-            "Next_Status": F.when(F.col("_nn").isNotNull(), F.col("_nn.st")).otherwise(F.col("Next_Status")),
-            "Next_Country": F.when(F.col("_nn").isNotNull(), F.col("_nn.co")).otherwise(F.col("Next_Country")),
-            "Next_Delta_Min": F.coalesce("Next_Delta_Min", (F.col("_nn.sec") - F.col(SEC)) / F.lit(60.0)),
-        }
-    ).drop("_pp", "_nn")
-    return rest.unionByName(fixed)
+    rest = [c for c in df.columns if c not in (SEC, "Timestamp", "Transaction_ID")]
+    row = F.struct(SEC, "Timestamp", "Transaction_ID", *rest)
+    heavy = df.alias("d").join(hot.alias("h"), _same_series(keys)).select("d.*", F.col("h._width"))
+    ends = (heavy.groupBy(*keys, "_width", F.floor(F.col(SEC) / F.col("_width")).cast("long").alias("k"))
+            .agg(F.min(row).alias("first"), F.max(row).alias("last")))
+    series = Window.partitionBy(*keys).orderBy("k")
+    offers = ends.withColumns({"after": F.lead("k").over(series), "before": F.lag("k").over(series)}).select(
+        "_width",
+        F.explode(F.array(F.struct(F.col("after").alias("s"), F.col("last").alias("row")),
+                          F.struct(F.col("before").alias("s"), F.col("first").alias("row")))).alias("o"))
+    sec, at, width = F.col(f"o.row.{SEC}"), F.col("o.s"), F.col("_width")
+    beyond = (sec < at * width - back) | (sec >= (at + 1) * width + ahead)
+    return offers.filter(beyond).select("o.row.*", at.alias(SLICE), F.lit(False).alias(CORE))
 
 
 # Single-feature operators. Each adds its own window, so use ``with_features`` to get

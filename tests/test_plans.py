@@ -42,6 +42,5 @@ def test_sliced_series_give_the_same_features(spark, sf001, scope):
     cols = ["Transaction_ID", *FEATURE_COLUMNS]
     base = cleansed(spark, sf001)
     whole = features_for_rules(base, cfg, skew=None).select(*cols)
-    sliced = features_for_rules(base, cfg, skew=SkewConfig(hot_rows=20, slice_s=3300, slice_rows=5),
-                                exact_neighbours=True).select(*cols)
+    sliced = features_for_rules(base, cfg, skew=SkewConfig(hot_rows=20, slice_s=3300, slice_rows=5)).select(*cols)
     assert whole.exceptAll(sliced).count() == 0 and sliced.exceptAll(whole).count() == 0
