@@ -571,10 +571,11 @@ def merge_raw_batches_into_cleansed(spark: SparkSession, tables_dir: str) -> Dat
 
 def scan_one_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_06") -> DataFrame:
     """One month of a stored cleansed layer, read through partition pruning."""
-    from ledgerflow.plans.storage import read_layer, run_cleanse_stage
+    from ledgerflow.plans.storage import read_layer
+    from ledgerflow.sources.sinks import write_monthly
     from ledgerflow.sources.storage import run_root
     root = run_root(spark, "scan")
-    run_cleanse_stage(raw(spark, tables_dir), root)
+    write_monthly(cleansed(spark, tables_dir), f"{root}/cleansed", replace="all")
     return read_layer(spark, root, "cleansed", year_month)
 
 

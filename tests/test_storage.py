@@ -7,6 +7,8 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
+from ledgerflow.config import RuleConfig
+from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate
 from ledgerflow.plans.queries import cleansed, raw
 from ledgerflow.plans.storage import merge_batch, merge_batches, read_export, read_layer, rerun_month, run_layers
@@ -30,7 +32,7 @@ def test_run_layers_stores_every_layer_and_reruns_identically(spark, sf001, scra
     months = sorted(p.name for p in Path(scratch_dir, "export", "curated").iterdir() if p.is_dir())
     assert months and all(len(list(Path(scratch_dir, "export", "curated", m).glob("*.csv"))) == 1 for m in months)
     again = run_layers(r, scratch_dir)
-    assert same(again, out)
+    assert same(again, curate(cleansed(spark, sf001)))
 
 
 def test_rerun_replaces_only_its_month(spark, sf001, scratch_dir):
@@ -45,14 +47,16 @@ def test_rerun_replaces_only_its_month(spark, sf001, scratch_dir):
 
 
 def test_resume_after_a_partial_layer(spark, sf001, scratch_dir):
-    from ledgerflow.plans.storage import _mark, input_fingerprint, run_cleanse_stage
+    from ledgerflow.plans.storage import mark_stage, run_cleanse_stage
 
     r = raw(spark, sf001)
     run_cleanse_stage(r, scratch_dir)
-    _mark(spark, scratch_dir, "cleansed", input_fingerprint(r))
+    mark_stage(spark, scratch_dir, "cleansed", "nightly")
     partial = curate(read_layer(spark, scratch_dir, "cleansed")).filter(F.col("year_month") <= "2024_02")
     write_monthly(partial.limit(50), f"{scratch_dir}/curated", replace="all")
-    out = run_layers(r, scratch_dir)
+    before = _files(f"{scratch_dir}/cleansed")
+    out = run_layers(r, scratch_dir, run_id="nightly")
+    assert _files(f"{scratch_dir}/cleansed") == before
     assert same(out, curate(cleansed(spark, sf001)))
     assert out.groupBy("Transaction_ID").count().filter("count > 1").count() == 0
 
@@ -89,3 +93,29 @@ def test_raw_csv_reader_handles_both_folder_layouts(spark, sf001, scratch_dir):
     text = [c for c, t in r.dtypes if t == "string"]
     blank = {c: F.coalesce(F.col(c), F.lit("")) for c in text}
     assert same(back.withColumns(blank), r.withColumns(blank))
+
+
+def test_a_new_run_follows_changed_rules_and_input(spark, sf001, scratch_dir):
+    r = raw(spark, sf001)
+    run_layers(r, scratch_dir, run_id="a")
+    strict = RuleConfig(high_amount=500)
+    base = cleansed(spark, sf001)
+    assert same(run_layers(r, scratch_dir, strict, run_id="a"), curate(base, strict))
+    # Rows held in memory, and fewer months: the emptied months leave the layers and the exports.
+    few = spark.createDataFrame(r.filter("Load_Month = '2024_03'").collect(), r.schema)
+    out = run_layers(few, scratch_dir)
+    assert same(out, curate(cleanse(few)[0]))
+    assert {row[0] for row in out.select("year_month").distinct().collect()} == {
+        p.name.split("=")[1] for p in Path(scratch_dir, "export", "curated").iterdir() if p.is_dir()}
+
+
+def test_a_month_emptied_by_a_merge_or_a_rerun_keeps_no_row(spark, sf001, scratch_dir):
+    row = raw(spark, sf001).filter("Timestamp like '2024-03-1_ __:__:__'").limit(1)
+    late = row.withColumns({"Transaction_ID": F.lit("A1"), "Load_Month": F.lit("1")}).checkpoint()
+    early = late.withColumns({"Timestamp": F.lit("2024-02-10 10:00:00"), "Load_Month": F.lit("2")})
+    merged = merge_batches(late.union(early), f"{scratch_dir}/table", f"{scratch_dir}/bad")
+    assert [r.year_month for r in merged.collect()] == ["2024_02"]
+    run_layers(late, f"{scratch_dir}/run")
+    assert rerun_month(early, f"{scratch_dir}/run", "2024_03").count() == 0
+    assert read_layer(spark, f"{scratch_dir}/run", "curated").count() == 0
+    assert read_export(spark, f"{scratch_dir}/run", "curated").count() == 0
