@@ -9,10 +9,12 @@ from ledgerflow.plans.reference_sql import (
     STREAM_CURATE_TRANSACTIONS_SQL,
     STREAM_MONTHLY_COUNTS_SQL,
 )
+from ledgerflow.plans.layers import curate
+from ledgerflow.plans.queries import cleansed
 from ledgerflow.schemas import RAW_SCHEMA
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.cleanse_stream import read_stream_cleansed, run_stream_cleanse, run_stream_monthly_counts
-from ledgerflow.streaming.curate_stream import run_stream_curate
+from ledgerflow.streaming.curate_stream import MIN_TS, CurateStream, run_stream_curate
 from tests.compare import duck, duck_rows, spark_rows
 
 
@@ -50,3 +52,15 @@ def test_stream_curate_across_restarts_equals_labels_of_accepted_rows(spark, sf0
     assert out.groupBy("Transaction_ID").count().filter("count > 1").count() == 0
     cols, got = spark_rows(out)
     assert got == duck_rows(duck(sf001), STREAM_CURATE_TRANSACTIONS_SQL, cols)
+
+
+def test_labels_in_pieces_equal_batch_labels_with_fractional_seconds(spark, sf001, scratch_dir):
+    base = cleansed(spark, sf001).withColumn(
+        "Timestamp", F.timestamp_micros(F.unix_micros("Timestamp") + F.pmod(F.xxhash64("Transaction_ID"), F.lit(1_000_000))))
+    base.withColumn("_epoch", F.lit("0")).write.partitionBy("year_month", "_epoch").parquet(f"{scratch_dir}/accepted")
+    job = CurateStream(spark, scratch_dir)
+    cuts = [r[0] for r in base.filter("Status = 'DECLINED'").select(F.unix_micros("Timestamp")).orderBy(F.xxhash64("Transaction_ID")).limit(2).collect()]
+    low, high = sorted(cuts)
+    parts = job.label_range(MIN_TS, low, 0).union(job.label_range(low, high, 1)).union(job.label_range(high, None, 2)).drop("_epoch")
+    want = curate(spark.read.parquet(f"{scratch_dir}/accepted").select(*base.columns))
+    assert sorted(map(str, parts.collect())) == sorted(map(str, want.collect()))
