@@ -1,11 +1,12 @@
 """Language-model scores by logistic mixing of hashed-context bit predictors.
 
 A word is spelled bit by bit. Five predictors look up how often the next bit was 0 or 1 after the
-last one to four bytes and after the whole beginning of the word, in hashed count tables. Their
-log odds are added with weights, and which weights apply (the gate) depends on how much two of the
+last bytes and after the whole beginning of the word, in hashed count tables; three of them also
+know the class of the frequent word read last, which tells languages and topics apart. Their log
+odds are added with weights, and which weights apply (the gate) depends on how much two of the
 contexts have been seen. The weights are refined one batch of words after another by the coding
-error. Contexts begin anew at every word, so a word costs the same wherever it stands: each
-distinct word of the corpus is spelled once, and a text's score is the sum over its words.
+error. A word costs the same wherever the same class is in force: each distinct pair of word and
+class is spelled once, and a text's score is the sum over its words.
 
 Counts cover every training text. Words are told apart by 64-bit hashes in the joins.
 """
@@ -22,14 +23,16 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import Words, mix, text_blocks
+from ledgerflow.llm import word_classes
+from ledgerflow.llm.text import mix, text_blocks
+from ledgerflow.llm.word_classes import Tokens, WordClasses, look_up
 from ledgerflow.sources.storage import run_root
 
-ORDERS = (1, 2, 3, 4, None)  # bytes of context; None: the word so far
-END_WORD = b"\n"
+CONTEXTS = ((2, True), (3, True), (5, False), (None, False), (None, True))  # bytes (None: the word so far), with the class or not
 RATE = 0.1
 BIAS = 0.3
-_GATES = 24
+_GATES = 36
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -37,16 +40,20 @@ class MixingConfig:
     """``table_bits``: log2 of the slots of each count table. ``frequent``: words with at least this
     share of all tokens are sent to every task, which its inverse bounds. ``sample_words`` bounds the
     tail words that the few hundred mixing weights are refined on, beside the frequent ones, over
-    ``sample_tokens`` words drawn by use."""
+    ``sample_tokens`` words drawn by use. The ``classes`` of ``markers`` frequent words are learned from
+    about ``sample_texts`` texts."""
 
-    table_bits: int = 20
+    table_bits: int = 21
     frequent: float = 1e-6
     sample_words: int = 60_000
     sample_tokens: int = 150_000
     words_per_task: int = 1_000_000
+    markers: int = 1000
+    classes: int = 6
+    sample_texts: int = 5000
 
 
-def spell(words: list[bytes], bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+def spell(words: list[bytes], classes: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
     """(words, slot of every context and bit, the bit, the word it belongs to), a few thousand words at a time."""
     for at in range(0, len(words), 4000):
         part = words[at:at + 4000]
@@ -54,17 +61,17 @@ def spell(words: list[bytes], bits: int) -> Iterator[tuple[slice, np.ndarray, np
         flat = np.frombuffer(b" ".join(part) + b" ", np.uint8).astype(np.uint64)
         begin = np.repeat(np.cumsum(lengths) - lengths, lengths)
         place = np.arange(len(flat)) - begin
-        past = [np.where(place >= k, np.concatenate((np.zeros(k, np.uint64), flat[:-k]))[:len(flat)] + np.uint64(1), np.uint64(0)) for k in (1, 2, 3, 4)]
-        so_far, key = [], np.zeros(len(flat), np.uint64)
-        for k, before in enumerate(past):
-            key = key * np.uint64(257) + before
-            so_far.append(mix(key + np.uint64((k + 1) << 48)))
+        force = np.repeat((classes[at:at + 4000].astype(np.uint64) + np.uint64(1)) * _SPREAD, lengths)
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(flat + (place.astype(np.uint64) << np.uint64(8)) + np.uint64(7 << 50)), dtype=np.uint64)))
-        so_far.append(mix(sums[:-1] - sums[begin]))
+        so_far, key = {None: mix(sums[:-1] - sums[begin])}, np.zeros(len(flat), np.uint64)
+        for k in range(1, 6):
+            before = np.concatenate((np.zeros(k, np.uint64), flat[:-k]))[:len(flat)] + np.uint64(1)
+            key = key * np.uint64(257) + np.where(place >= k, before, np.uint64(0))
+            so_far[k] = mix(key + np.uint64(k << 48))
         turn = np.arange(8, dtype=np.uint64)
-        node = (np.uint64(1) << turn) | (flat[:, None] >> (np.uint64(8) - turn))
-        spread = node * np.uint64(0x9E3779B97F4A7C15)
-        slots = np.stack([(((h[:, None] ^ spread) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int32).ravel() for h in so_far])
+        spread = ((np.uint64(1) << turn) | (flat[:, None] >> (np.uint64(8) - turn))) * _SPREAD
+        hashes = [mix(so_far[size] + force) if classed else so_far[size] for size, classed in CONTEXTS]
+        slots = np.stack([(((h[:, None] ^ spread) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - bits)).astype(np.int32).ravel() for h in hashes])
         bit = ((flat[:, None] >> (np.uint64(7) - turn)) & np.uint64(1)).astype(np.bool_).ravel()
         yield slice(at, at + len(part)), slots, bit, np.repeat(np.arange(len(part)), lengths * 8)
 
@@ -89,14 +96,14 @@ class Mixer:
     def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log odds of every slot, and how much the two gating contexts have been seen there."""
         seen = self.counts[-2:].sum(axis=1)
-        return _odds(self.counts[:, 0], self.counts[:, 1]), _level(seen[1], 5), _level(seen[0], 3)
+        return _odds(self.counts[:, 0], self.counts[:, 1]), _level(seen[1], 5), _level(seen[0], 5)
 
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word with its end."""
+    def word_scores(self, words: list[bytes], classes: np.ndarray) -> np.ndarray:
+        """log10 probability of each word with its end, after the class in force."""
         out = np.zeros(len(words))
-        table, whole, four = self._tables
-        for part, slots, bit, owner in spell(words, self.bits):
-            gate = whole[slots[-1]] * 4 + four[slots[-2]]
+        table, classed, whole = self._tables
+        for part, slots, bit, owner in spell(words, classes, self.bits):
+            gate = classed[slots[-1]] * 6 + whole[slots[-2]]
             odds = np.float32(BIAS) * self.weights[-1][gate]
             for k, at in enumerate(slots):
                 odds += self.weights[k][gate] * table[k][at]
@@ -110,16 +117,16 @@ class Mixer:
         zero = np.stack([np.maximum(self.counts[k, 0][at] - ~bit, 0) for k, at in enumerate(slots)])
         one = np.stack([np.maximum(self.counts[k, 1][at] - bit, 0) for k, at in enumerate(slots)])
         inputs = np.concatenate((_odds(zero, one), np.full((1, len(bit)), BIAS, np.float32)))
-        return inputs, _level(zero[-1] + one[-1], 5) * 4 + _level(zero[-2] + one[-2], 3)
+        return inputs, _level(zero[-1] + one[-1], 5) * 6 + _level(zero[-2] + one[-2], 5)
 
-    def refine(self, words: list[bytes], weight: np.ndarray, tokens: int) -> None:
+    def refine(self, words: list[bytes], classes: np.ndarray, weight: np.ndarray, tokens: int) -> None:
         """Follow the coding error along ``tokens`` words drawn by weight, each left out of its own counts."""
         if not len(words):
             return
         total = np.full(self.weights.shape, 1e-6)
         drawn = np.random.default_rng(1).choice(len(words), tokens, p=weight / weight.sum())
         for at in range(0, tokens, 500):
-            _, slots, bit, _ = next(spell([words[k] for k in drawn[at:at + 500]], self.bits))
+            _, slots, bit, _ = next(spell([words[k] for k in drawn[at:at + 500]], classes[drawn[at:at + 500]], self.bits))
             inputs, gate = self._left_out(slots, bit)
             odds = np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
             miss = bit - 1 / (1 + np.exp(-odds))
@@ -128,27 +135,29 @@ class Mixer:
             self.weights += (RATE * slope / np.sqrt(total)).astype(np.float32)
 
 
-def _word_table(docs: DataFrame) -> DataFrame:
-    """(key, word, c): every distinct word of ``docs`` (body, learn) and its count in texts to learn from."""
+def _word_table(docs: DataFrame, markers: WordClasses, classes: int) -> DataFrame:
+    """(key, word, c, used): every distinct token of ``docs`` (body, learn) and its count in texts to learn from.
+
+    ``used`` holds the count after each class in force, null where the token never follows it.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known: dict[int, list] = {}
+        known: dict[tuple[int, int], list] = {}
 
         def rows() -> pd.DataFrame:
-            return pd.DataFrame({"key": np.array(list(known), np.uint64).view(np.int64), "word": [w for w, _ in known.values()],
-                                 "c": [c for _, c in known.values()]})
+            keys = np.array([k for k, _ in known], np.uint64).view(np.int64)
+            return pd.DataFrame({"key": keys, "class": [k for _, k in known], "word": [w for w, _ in known.values()], "c": [c for _, c in known.values()]})
 
         for batch in batches:
             learn = batch["learn"].to_numpy(np.bool_)
             for first, block in text_blocks(batch["body"]):
-                words = Words(block, "plain")
-                used = np.repeat(learn[first:first + len(block)], words.counts)
-                keys, at, back = np.unique(words.hashes(), return_index=True, return_inverse=True)
-                count = np.bincount(back, used, len(keys)).astype(np.int64).tolist()
+                found = Tokens(block, markers)
+                _, at, back = np.unique(_token_keys(found.keys, found.classes), return_index=True, return_inverse=True)
+                count = np.bincount(back, learn[first + found.text], len(at)).astype(np.int64).tolist()
                 text = "\n".join(block) + "\n"
-                for key, c, a, b in zip(keys.tolist(), count, words.starts[at].tolist(), words.ends[at].tolist()):
-                    if (entry := known.get(key)) is None:
-                        known[key] = [text[a:b].encode("utf-8", "surrogatepass").lower(), c]
+                for key, kind, c, a, b in zip(found.keys[at].tolist(), found.classes[at].tolist(), count, found.starts[at].tolist(), found.ends[at].tolist()):
+                    if (entry := known.get((key, kind))) is None:
+                        known[key, kind] = [text[a:b].encode("utf-8", "surrogatepass").lower(), c]
                     else:
                         entry[1] += c
                 if len(known) > 400_000:
@@ -156,18 +165,25 @@ def _word_table(docs: DataFrame) -> DataFrame:
                     known.clear()
         yield rows()
 
-    return docs.select("body", "learn").mapInPandas(run, "key long, word binary, c long").groupBy("key", "word").agg(F.sum("c").alias("c"))
+    used = [F.sum(F.when(F.col("class") == k, F.col("c"))) for k in range(classes + 1)]
+    return (docs.select("body", "learn").mapInPandas(run, "key long, class int, word binary, c long")
+            .groupBy("key", "word").agg(F.sum("c").alias("c"), F.array(*used).alias("used")))
+
+
+def _token_keys(keys: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """One hash for a word and the class in force."""
+    return mix(keys + classes.astype(np.uint64) * _SPREAD)
 
 
 def _count_bits(words: DataFrame, config: MixingConfig) -> np.ndarray:
     """Counts of every table slot over all words; tasks sum into arrays, which are added by pieces."""
-    shape, piece = (len(ORDERS), 2, 1 << config.table_bits), 1 << 13
+    shape, piece = (len(CONTEXTS), 2, 1 << config.table_bits), 1 << 13
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(shape, np.float32)
         for batch in batches:
-            c = batch["c"].to_numpy(np.float64)
-            for part, slots, bit, owner in spell(batch["word"].tolist(), config.table_bits):
+            c = batch["n"].to_numpy(np.float64)
+            for part, slots, bit, owner in spell(batch["word"].tolist(), batch["class"].to_numpy(), config.table_bits):
                 weight = c[part][owner]
                 for k, at in enumerate(slots):
                     for value in (0, 1):
@@ -203,74 +219,66 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     spark = docs.sparkSession
     root = run_root(spark, "mixing")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    _word_table(source).write.parquet(f"{root}/words")
-    words = spark.read.parquet(f"{root}/words")
-    known = words.filter("c > 0")
     ends = source.filter("learn").count()
-    distinct, total = known.agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
-    distinct, total = distinct + (ends > 0), total + ends
-
-    tasks = max(4, -(-words.count() // config.words_per_task))
-    counts = _count_bits(known.select("word", "c").repartition(tasks), config)
-    frequent = known.filter(F.col("c") >= max(config.frequent * total, 1.0))
-    if total:
-        top = frequent.filter(F.col("c") >= 10 * config.frequent * total).select("word", "c").toPandas()
-        tail = known.filter(F.col("c") < 10 * config.frequent * total)
-        tail_total = tail.agg(F.sum("c")).first()[0] or 0
-        rest = tail.orderBy("key").limit(config.sample_words).select("word", "c").toPandas()
-        rest["c"] = rest["c"] * (tail_total / max(rest["c"].sum(), 1))
-        sample = pd.concat([top, rest]).sample(frac=1.0, random_state=1)
-    else:
-        sample = pd.DataFrame({"word": [], "c": []})
-    for_end = next(spell([END_WORD], config.table_bits))
-    for k, at in enumerate(for_end[1]):
-        np.add.at(counts[k, 1], at[for_end[2]], ends)
-        np.add.at(counts[k, 0], at[~for_end[2]], ends)
-    mixer = Mixer(config.table_bits, counts, np.full((len(ORDERS) + 1, _GATES), 0.25, np.float32))
-    mixer.refine(sample["word"].tolist(), sample["c"].to_numpy(np.float64), config.sample_tokens)
-    end_score = float(mixer.word_scores([END_WORD])[0])
+    sample = source.filter("learn").filter(F.rand(1) < config.sample_texts / max(ends, 1)).select("body")
+    markers = word_classes.fit(sample, config.markers, config.classes)
+    _word_table(source, markers, config.classes).write.parquet(f"{root}/words")
+    table = spark.read.parquet(f"{root}/words")
+    distinct, total = table.filter("c > 0").agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
+    words = table.select("key", "word", "c", F.posexplode("used").alias("class", "n")).dropna(subset=["n"])
+    known = words.filter("n > 0").select("key", "word", "class", "n")
+
+    tasks = max(4, -(-known.count() // config.words_per_task))
+    counts = _count_bits(known.drop("key").repartition(tasks), config)
+    frequent = max(config.frequent * total, 1.0)
+    top = known.filter(F.col("n") >= 10 * config.frequent * total).toPandas()
+    tail = known.filter(F.col("n") < 10 * config.frequent * total)
+    tail_total = tail.agg(F.sum("n")).first()[0] or 0
+    rest = tail.orderBy("key", "class").limit(config.sample_words).toPandas()
+    rest["n"] = rest["n"] * (tail_total / max(rest["n"].sum(), 1))
+    drawn = pd.concat([top, rest]).sample(frac=1.0, random_state=1)
+    mixer = Mixer(config.table_bits, counts, np.full((len(CONTEXTS) + 1, _GATES), 0.25, np.float32))
+    mixer.refine(drawn["word"].tolist(), drawn["class"].to_numpy(np.int64), drawn["n"].to_numpy(np.float64), config.sample_tokens)
     shared = spark.sparkContext.broadcast(mixer)
 
     @F.pandas_udf("double")
-    def word_score(column: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.word_scores(column.tolist()))
+    def word_score(column: pd.Series, classes: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.word_scores(column.tolist(), classes.to_numpy()))
 
     base = F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1)))
-    words.select("key", "c", base.alias("base"), word_score("word").alias("score")).write.parquet(f"{root}/scores")
+    words.select("key", "class", "c", "n", base.alias("base"), word_score("word", "class").alias("score")).write.parquet(f"{root}/scores")
     scores = spark.read.parquet(f"{root}/scores")
-    light = scores.filter(F.col("c") >= max(config.frequent * total, 1.0)).toPandas().sort_values("key")
-    common = spark.sparkContext.broadcast(tuple(light[c].to_numpy() for c in ("key", "base", "score")))
+    light = scores.filter(F.col("n") >= frequent).toPandas()
+    light["token"] = _token_keys(light["key"].to_numpy(np.int64).view(np.uint64), light["class"].to_numpy(np.int64))
+    light = light.sort_values("token")
+    common = spark.sparkContext.broadcast(tuple(light[c].to_numpy() for c in ("token", "base", "score")))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, bases, model = common.value
+        tokens, bases, model = common.value
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
             for first, block in text_blocks(batch["body"]):
-                words = Words(block, "plain")
-                hashes, n = words.hashes().view(np.int64), len(block)
-                doc = np.repeat(np.arange(n), words.counts)
-                at = np.searchsorted(keys, hashes).clip(max=max(len(keys) - 1, 0))
-                hit = keys[at] == hashes if len(keys) else np.zeros(len(hashes), np.bool_)
-                of = lambda x: np.bincount(doc[hit], x, n)
+                found, n = Tokens(block, markers), len(block)
+                hit = np.zeros(len(found.keys), np.bool_)
+                if len(tokens):
+                    at, hit = look_up(tokens, _token_keys(found.keys, found.classes))
+                of = lambda x: np.bincount(found.text[hit], x[at[hit]] if len(tokens) else None, n).astype(np.float64)
                 ids = row + np.arange(n)
                 size = [len(t.encode("utf-8", "surrogatepass")) for t in block]
-                yield pd.DataFrame({"row": ids, "key": mix(ids.astype(np.uint64)).view(np.int64), "k": 0, "id": batch["id"].iloc[first:first + n].to_numpy(),
-                                    "n_tokens": words.counts + 1, "bytes": size, "known": of(np.ones(hit.sum())).astype(np.int64),
-                                    "base": of(bases[at[hit]]), "score": of(model[at[hit]])})
-                rare = pd.DataFrame({"row": ids[doc[~hit]], "key": hashes[~hit]}).value_counts(sort=False).rename("k").reset_index()
+                yield pd.DataFrame({"row": ids, "key": mix(ids.astype(np.uint64)).view(np.int64), "class": -1, "k": 0, "id": batch["id"].iloc[first:first + n].to_numpy(),
+                                    "n_tokens": found.counts, "bytes": size, "known": np.bincount(found.text[hit], minlength=n), "base": of(bases), "score": of(model)})
+                rare = pd.DataFrame({"row": ids[found.text[~hit]], "key": found.keys[~hit].view(np.int64), "class": found.classes[~hit]})
+                rare = rare.value_counts(sort=False).rename("k").reset_index()
                 yield rare.assign(id=None, n_tokens=0, bytes=0, known=0, base=0.0, score=0.0)
                 row += n
 
     kind = docs.schema[id_col].dataType.simpleString()
-    parts = source.select("id", "body").mapInPandas(run, f"row long, key long, k long, id {kind}, n_tokens long, bytes long, known long, base double, score double")
-    rare = scores.filter(F.col("c") < max(config.frequent * total, 1.0)).select("key", "c", F.col("base").alias("b"), F.col("score").alias("s"))
-    summed = parts.join(rare, "key", "left").groupBy("row").agg(
+    parts = source.select("id", "body").mapInPandas(run, f"row long, key long, class int, k long, id {kind}, n_tokens long, bytes long, known long, base double, score double")
+    rare = scores.filter(F.col("n") < frequent).select("key", "class", "c", F.col("base").alias("b"), F.col("score").alias("s"))
+    summed = parts.join(rare, ["key", "class"], "left").groupBy("row").agg(
         F.max("id").alias("id"), F.sum("n_tokens").alias("n_tokens"), F.sum("bytes").alias("bytes"),
         F.sum(F.col("known") + F.when(F.col("c") > 0, F.col("k")).otherwise(0)).alias("n_known"),
         F.sum(F.col("base") + F.coalesce(F.col("k") * F.col("b"), F.lit(0.0))).alias("base"),
         F.sum(F.col("score") + F.coalesce(F.col("k") * F.col("s"), F.lit(0.0))).alias("score"))
-    end_base = float(np.log10((ends + 1) / (total + distinct + 1)))
-    score = F.col("score") + end_score
-    return summed.select(F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
-                         F.lit(int(total)).cast("long").alias("train_tokens"), (F.col("base") + end_base).alias("base_score"), score.alias("score"),
-                         (-score / np.log10(2) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"))
+    return summed.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(int(total)).cast("long").alias("train_tokens"),
+                         F.col("base").alias("base_score"), "score", (-F.col("score") / np.log10(2) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte"))

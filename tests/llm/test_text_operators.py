@@ -14,8 +14,9 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontaminate, disclosure, language, mixing, neighbours, passages, revisits, simhash, toxicity
+from ledgerflow.llm import bpe, decontaminate, disclosure, language, mixing, neighbours, passages, revisits, simhash, toxicity, word_classes
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.text import Words
 
 DOCS = "doc_id long, text string, key string, id string"
 WORDS = [a + b for a in "ba ke li mo nu ra se ti vo du".split() for b in "ra lo mi ne su ta po ki ve do".split()]
@@ -206,10 +207,35 @@ def test_language_model_base_and_probability(spark):
 
 
 def test_next_bits_are_a_distribution():
-    mixer = mixing.Mixer(12, np.random.default_rng(1).integers(0, 9, (5, 2, 1 << 12)).astype(np.float32), np.full((6, 24), 0.2, np.float32))
-    last = 10 ** mixer.word_scores([b"ab" + bytes([c]) for c in range(256)])
-    ends = 10 ** mixer.word_scores([b"ab"])
-    assert 0 < last.sum() + ends[0] < 1
+    counts = np.random.default_rng(1).integers(0, 9, (5, 2, 1 << 12)).astype(np.float32)
+    mixer = mixing.Mixer(12, counts, np.full((6, 36), 0.2, np.float32))
+    for k in (0, 3):
+        last = 10 ** mixer.word_scores([b"ab" + bytes([c]) for c in range(256)], np.full(256, k))
+        ends = 10 ** mixer.word_scores([b"ab"], np.array([k]))
+        assert 0 < last.sum() + ends[0] < 1
+
+
+def test_mixing_model_beats_word_counts_on_new_texts(spark):
+    # Two made-up languages that share no word.
+    rng = random.Random(4)
+    tongues = [["".join(rng.choices(letters, k=rng.randint(3, 7))) for _ in range(150)] for letters in ("abcdef", "uvwxyz")]
+    texts = [" ".join(rng.choices(tongues[k % 2], k=80)) for k in range(300)]
+    scores = mixing.score_documents(frame(spark, texts), F.col("doc_id") < 250)
+    new = scores.filter("doc_id between 250 and 299").agg(F.sum("score"), F.sum("base_score")).first()
+    assert new[0] > new[1]
+
+
+def test_words_of_one_language_share_a_class():
+    block = np.kron(np.eye(3), np.full((10, 10), 20.0))
+    groups = word_classes.group_markers(block, 3).reshape(3, 10)
+    assert (groups == groups[:, :1]).all() and len(set(groups[:, 0])) == 3 and groups.min() > 0
+
+
+def test_class_in_force_is_that_of_the_last_marker_of_the_same_text():
+    keys = Words(["red blue"], "plain").hashes()
+    order = np.argsort(keys)
+    found = word_classes.Tokens(["x red y Blue z", "", "q"], word_classes.WordClasses(keys[order], np.array([1, 2])[order]))
+    assert found.classes.tolist() == [0, 0, 1, 1, 2, 2, 0, 0, 0] and found.counts.tolist() == [6, 1, 2]
 
 
 def test_nearest_vectors_against_brute_force(spark):
