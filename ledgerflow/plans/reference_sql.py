@@ -388,6 +388,60 @@ STREAM_CURATE_TRANSACTIONS_SQL = f"""WITH {_ARRIVAL_FIRST},
   {_labels("feat", "curated")}
 SELECT {_CURATED_22} FROM curated"""
 
+ACCOUNT_VELOCITY_PROFILE_SQL = f"""WITH {_CURATED},
+  peaks AS (SELECT *, max(Txn_Count_5min) OVER (PARTITION BY Account_Number, year_month) AS _peak FROM curated)
+SELECT Account_Number, year_month, count(*) AS "Rows", max(_peak) AS Peak_Count,
+  date_trunc('second', min("Timestamp") FILTER (WHERE Txn_Count_5min = _peak)) AS Peak_End
+FROM peaks GROUP BY Account_Number, year_month"""
+
+_RULE_FLAGS = {"repeated_declines": "_d1", "foreign_burst": "_d2", "high_amount": "_d3", "international_decline": "_d4",
+               "impossible_travel": "_d5", "back_to_back": "_m1", "night_high": "_m2", "high_velocity": "_m3",
+               "foreign_activity": "(_country <> 'UK' AND NOT Is_Fraud)"}
+_RULES_FIRED = " + ".join(f"coalesce({flag}, false)::INT" for flag in _RULE_FLAGS.values())
+RULE_OVERLAP_SUMMARY_SQL = f"WITH {_CURATED}\n" + "\nUNION ALL\n".join(
+    f"""SELECT '{rule}' AS "Rule", count(*) AS Fired_Rows,
+  count(*) FILTER (WHERE Fraud_Type <> '{rule}' AND Monitor_Type <> '{rule}') AS Hidden_Rows,
+  count(*) FILTER (WHERE {_RULES_FIRED} = 1) AS Sole_Rows FROM curated WHERE {flag}"""
+    for rule, flag in _RULE_FLAGS.items())
+
+BUILD_ALERT_CASES_SQL = f"""WITH {_CURATED},
+  alerts AS (
+    SELECT *, coalesce(CAST(Account_Number AS VARCHAR), 'row ' || Transaction_ID) AS _who FROM curated
+    WHERE Is_Fraud OR Need_Monitor),
+  opened AS (
+    SELECT *, coalesce(_sec - lag(_sec) OVER (PARTITION BY _who ORDER BY "Timestamp", Transaction_ID) > 2700, true)::INT
+      AS _opens FROM alerts),
+  numbered AS (
+    SELECT *, sum(_opens) OVER (PARTITION BY _who ORDER BY "Timestamp", Transaction_ID) AS _case FROM opened)
+SELECT arg_min(Transaction_ID, ("Timestamp", Transaction_ID)) AS First_Transaction_ID, any_value(Account_Number) AS Account_Number,
+  min("Timestamp") AS Case_Start, max("Timestamp") AS Case_End, count(*) AS "Rows",
+  count(*) FILTER (WHERE Is_Fraud) AS Fraud_Rows, count(*) FILTER (WHERE Need_Monitor) AS Monitor_Rows,
+  sum(Amount) FILTER (WHERE Status = 'COMPLETED') AS Completed_Amount,
+  list_sort(list_distinct(list_filter(flatten(list([Fraud_Type, Monitor_Type])), lambda x: x <> ''))) AS Labels
+FROM numbered GROUP BY _who, _case"""
+
+RESTATED_SINCE_MONTH_CLOSE_SQL = f"""WITH {_CURATED},
+  closes AS (
+    SELECT DISTINCT strftime("Timestamp", '%Y_%m') AS _month, date_trunc('month', "Timestamp") + INTERVAL 1 MONTH AS _close
+    FROM typed),
+  arrived AS (
+    SELECT *, row_number() OVER (PARTITION BY _month, Transaction_ID ORDER BY "Timestamp", {_TIE}) AS _rn
+    FROM typed JOIN closes ON epoch_us(Ingested_At) < epoch_us(_close)),
+  closing_rows AS ({_with_calendar("arrived WHERE _rn = 1 AND strftime(\"Timestamp\", '%Y_%m') = _month")}),
+  {_features("closing_rows", "closing_feat", _MONTH)},
+  {_labels("closing_feat", "closing")}
+SELECT year_month, Transaction_ID,
+  CASE WHEN c.Is_Fraud IS NULL THEN 'added' WHEN f.Is_Fraud IS NULL THEN 'removed' ELSE 'changed' END AS Change,
+  c.Amount AS Close_Amount, f.Amount AS Final_Amount, c.Fraud_Type AS Close_Fraud_Type, f.Fraud_Type AS Final_Fraud_Type,
+  c.Monitor_Type AS Close_Monitor_Type, f.Monitor_Type AS Final_Monitor_Type
+FROM closing c FULL JOIN curated f USING (year_month, Transaction_ID)
+WHERE c.Is_Fraud IS NULL OR f.Is_Fraud IS NULL OR c.Amount IS DISTINCT FROM f.Amount
+  OR c.Fraud_Type <> f.Fraud_Type OR c.Monitor_Type <> f.Monitor_Type"""
+
+PUBLISH_LAYERS_TO_CATALOG_SQL = f"""WITH {_CURATED}
+SELECT {_CURATED_22}, (SELECT any_value(a.Home_City) FROM accounts a WHERE a.Account_Number = c.Account_Number) AS Home_City
+FROM curated c"""
+
 # Queries whose stored result equals a layer stated above.
 RUN_LAYERS_FROM_RAW_SQL = CURATE_TRANSACTIONS_SQL
 RERUN_SINGLE_MONTH_SQL = CURATE_TRANSACTIONS_SQL
