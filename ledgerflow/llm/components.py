@@ -23,7 +23,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(links.sparkSession)
     given = links.select(F.col("a").cast("long").alias("a"), F.col("b").cast("long").alias("b")).dropna()
     stars = given.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    state = _state(stars)
+    nodes, state = stars.select(F.explode(F.array("a", "b")).alias("node")).distinct(), _state(stars)
     while True:
         both = stars.union(stars.select(F.col("b"), F.col("a")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
@@ -36,6 +36,5 @@ def connected_components(links: DataFrame) -> DataFrame:
         before, state = state, _state(stars)
         if state == before:
             break
-    roots = given.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return (roots.join(stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), "node", "left")
+    return (nodes.join(stars.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root")), "node", "left")
             .select("node", F.coalesce("root", "node").alias("component_id")))
