@@ -152,7 +152,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     found = (_inspect(source, "body", config.reach)
              .select("id", F.xxhash64("body").alias("key"), F.length("body").alias("size"), "f.*").checkpoint())
     near = found.filter(F.size("near") > 0).select("key", "size", F.explode("near").alias("w")).select("key", "size", "w.*")
-    revealing = revealing_terms(near, term_counts(source, "body"), config)
+    revealing = revealing_terms(near, term_counts(source, "body").checkpoint(), config)
     spans = (near.join(revealing, ["entity", "term"]).select("key", "size", "start", "end").distinct()
              .groupBy("key", "size").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("terms")))
     listed = F.transform("terms", lambda t: F.concat(F.lit("term:"), t["start"].cast("string"), F.lit(":"), t["end"].cast("string")))
