@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.text import Words, mix, shingles, text_blocks
-from ledgerflow.sources.storage import ensure_checkpoint_dir
+from ledgerflow.sources.storage import ensure_checkpoint_dir, run_root
 
 _WINDOW = "id long, start long, end long, content long, bands array<long>, shingles array<long>"
 
@@ -59,7 +59,7 @@ def cut_paragraphs(texts: list[str | None], config: PassageConfig) -> Iterator[t
                mix((own * order).sum(axis=1, dtype=np.uint64)), bands, own)
 
 
-def paragraphs(docs: DataFrame, config: PassageConfig) -> DataFrame:
+def paragraphs(docs: DataFrame, config: PassageConfig, with_shingles: bool = False) -> DataFrame:
     """One row per paragraph of ``docs`` (id, body)."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -67,20 +67,18 @@ def paragraphs(docs: DataFrame, config: PassageConfig) -> DataFrame:
             ids = rows["id"].to_numpy(np.int64)
             for doc, start, end, content, bands, own in cut_paragraphs(rows["body"].tolist(), config):
                 yield pd.DataFrame({"id": ids[doc], "start": start, "end": end, "content": content.view(np.int64), "bands": list(bands.view(np.int64)),
-                                    "shingles": list(own.view(np.int64))})
+                                    "shingles": list(own.view(np.int64)) if with_shingles else None})
 
     return docs.mapInPandas(run, _WINDOW)
 
 
-def _links(found: DataFrame, whole: DataFrame, config: PassageConfig) -> DataFrame:
-    """(a, b) contents of different paragraphs that are similar enough; every pair that shares a band is tried.
-
-    Shingles are read at one place of each content, so a passage of very many documents is moved once.
-    """
+def _links(found: DataFrame, docs: DataFrame, config: PassageConfig) -> DataFrame:
+    """(a, b) contents of different paragraphs that are similar enough; every pair that shares a band is tried."""
     near = found.filter("low != high").select("band", "content", "id", "start")
     first = near.groupBy("content").agg(F.min(F.struct("id", "start")).alias("at")).select("content", "at.*")
-    own = (whole.join(first, ["content", "id", "start"], "left_semi").dropDuplicates(["content"])
-           .select("content", F.array_distinct("shingles").alias("s")))
+    sources = docs.join(first.select("id").distinct(), "id", "left_semi")
+    own = (paragraphs(sources, config, True).select("content", "shingles").join(first.select("content"), "content", "left_semi")
+           .dropDuplicates(["content"]).select("content", F.array_distinct("shingles").alias("s")))
     table = near.select("band", "content").distinct().join(own, "content").checkpoint()
     x, y = table.alias("x"), table.alias("y")
     similarity = F.size(F.array_intersect("x.s", "y.s")) / F.size(F.array_union("x.s", "y.s"))
@@ -99,12 +97,13 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("body")).dropna()
-    whole = paragraphs(source, config).checkpoint()
-    banded = whole.select("id", "start", "end", "content", F.explode("bands").alias("band"))
+    stored = f"{run_root(docs.sparkSession, 'passages')}/paragraphs"
+    paragraphs(source, config).drop("shingles").write.parquet(stored)
+    banded = docs.sparkSession.read.parquet(stored).select("id", "start", "end", "content", F.explode("bands").alias("band"))
     shared = (banded.groupBy("band").agg(F.min("content").alias("low"), F.max("content").alias("high"), F.min("id").alias("first"), F.max("id").alias("last"))
               .filter("first != last"))
     found = banded.join(shared.select("band", "low", "high"), "band").checkpoint()
-    groups = connected_components(_links(found, whole, config)).withColumnRenamed("node", "content")
+    groups = connected_components(_links(found, source, config)).withColumnRenamed("node", "content")
     places = found.select("id", "start", "end", "content").distinct()
     members = (places.join(groups, "content", "left")
                .select("id", "start", "end", F.coalesce("component_id", "content").alias("component_id")).checkpoint())
