@@ -131,6 +131,21 @@ def test_repeated_passage_is_found_wherever_it_stands(spark):
     assert passages.repeated_passages(frame(spark, [])).count() == 0
 
 
+def test_whole_paragraphs_of_any_length_repeat(spark):
+    words = prose(70, 60).split()
+    changed = " ".join([*words[:30], "other", *words[31:]])
+    inline = prose(71, 19)
+    texts = ["Two words", f"{prose(1, 40)}\nTwo words\n{prose(2, 9)}", f"{prose(3, 30)}\n{' '.join(words)}", f"{changed}\n{prose(4, 30)}",
+             f"{prose(5, 40)} {inline} {prose(6, 40)}", f"{prose(7, 33)} {inline} {prose(8, 20)}", prose(2, 9)]
+    got = passages.repeated_passages(frame(spark, texts)).collect()
+    parts = {}
+    for r in got:
+        parts.setdefault(r.component_id, set()).add((r.doc_id, texts[r.doc_id][r.start:r.end]))
+        assert r.n_docs == 2
+    for expected in ({(0, "Two words"), (1, "Two words")}, {(2, " ".join(words)), (3, changed)}, {(4, inline), (5, inline)}, {(1, prose(2, 9)), (6, prose(2, 9))}):
+        assert expected in parts.values()
+
+
 def test_benchmark_items_in_documents(spark):
     items = spark.createDataFrame([(0, prose(5, 40)), (1, prose(6, 12)), (2, "Short one"), (3, None), (4, "!")], "item_id long, text string")
     texts = [prose(8, 50) + " " + prose(5, 40).upper() + ", " + prose(9, 50), prose(6, 12), prose(10, 80), "a short one here", prose(5, 20)]
