@@ -184,6 +184,15 @@ def test_terms_that_give_an_entity_away_are_masked(spark):
     assert all(rows[k] == texts[k] for k in range(8, len(texts))) and rows[900] is None
 
 
+def test_revealing_terms_are_masked_far_from_the_entity_and_in_other_texts(spark):
+    # An invented name at the top of letters that end with one invented address, and once in a text without it.
+    texts = [f"{WORDS[k]} Bluefalcon {prose(k, 80)} jo@ex.org" for k in range(8)] + [f"{prose(99, 20)} bluefalcon {prose(98, 20)}"]
+    texts += [prose(k, 90) for k in range(100, 160)]
+    rows = {r.doc_id: r.text for r in disclosure.sanitise(frame(spark, texts)).collect()}
+    assert all("[TERM]" in rows[k] and "falcon" not in rows[k].lower() for k in range(9))
+    assert all(rows[k] == texts[k] for k in range(9, len(texts)))
+
+
 @pytest.fixture(scope="module")
 def vocabulary_path():
     folder = os.environ.get("TOKENIZER_DIR")
