@@ -4,8 +4,8 @@ A word is spelled bit by bit. Five predictors look up how often the next bit was
 last bytes and after the whole beginning of the word, in hashed count tables; three of them also
 know the class of the frequent word read last, which tells languages and topics apart. Their log
 odds are added with weights, and which weights apply (the gate) depends on how much two of the
-contexts have been seen. The weights are refined one batch of words after another by the coding
-error. A word costs the same wherever the same class is in force: each distinct pair of word and
+contexts have been seen. The weights follow the coding error of all training words, summed over the
+tasks in each of a few passes. A word costs the same wherever the same class is in force: each distinct pair of word and
 class is spelled once, and a text's score is the sum over its words.
 
 Counts cover every training text. Words are told apart by 64-bit hashes in the joins.
@@ -13,13 +13,14 @@ Counts cover every training text. Words are told apart by 64-bit hashes in the j
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +30,6 @@ from ledgerflow.llm.word_classes import Tokens, WordClasses, look_up
 from ledgerflow.sources.storage import run_root
 
 CONTEXTS = ((2, True), (3, True), (5, False), (None, False), (None, True))  # bytes (None: the word so far), with the class or not
-RATE = 0.1
 BIAS = 0.3
 _GATES = 36
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
@@ -38,19 +38,15 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 @dataclass(frozen=True)
 class MixingConfig:
     """``table_bits``: log2 of the slots of each count table. ``frequent``: words with at least this
-    share of all tokens are sent to every task, which its inverse bounds. ``sample_words`` bounds the
-    tail words that the few hundred mixing weights are refined on, beside the frequent ones, over
-    ``sample_tokens`` words drawn by use. The ``classes`` of ``markers`` frequent words are learned from
-    about ``sample_texts`` texts."""
+    share of all tokens are sent to every task, which its inverse bounds. The mixing weights take at
+    most ``passes`` passes over the training words. ``markers`` frequent words form ``classes``."""
 
     table_bits: int = 21
     frequent: float = 1e-6
-    sample_words: int = 60_000
-    sample_tokens: int = 150_000
+    passes: int = 6
     words_per_task: int = 1_000_000
     markers: int = 1000
     classes: int = 6
-    sample_texts: int = 5000
 
 
 def spell(words: list[bytes], classes: np.ndarray, bits: int) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
@@ -92,6 +88,13 @@ class Mixer:
     counts: np.ndarray
     weights: np.ndarray
 
+    def __getstate__(self) -> tuple:
+        return self.bits, self.counts.shape, zlib.compress(self.counts, 1), self.weights
+
+    def __setstate__(self, state: tuple) -> None:
+        self.bits, shape, packed, self.weights = state
+        self.counts = np.frombuffer(zlib.decompress(packed), np.float32).reshape(shape)
+
     @cached_property
     def _tables(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log odds of every slot, and how much the two gating contexts have been seen there."""
@@ -119,20 +122,56 @@ class Mixer:
         inputs = np.concatenate((_odds(zero, one), np.full((1, len(bit)), BIAS, np.float32)))
         return inputs, _level(zero[-1] + one[-1], 5) * 6 + _level(zero[-2] + one[-2], 5)
 
-    def refine(self, words: list[bytes], classes: np.ndarray, weight: np.ndarray, tokens: int) -> None:
-        """Follow the coding error along ``tokens`` words drawn by weight, each left out of its own counts."""
-        if not len(words):
-            return
-        total = np.full(self.weights.shape, 1e-6)
-        drawn = np.random.default_rng(1).choice(len(words), tokens, p=weight / weight.sum())
-        for at in range(0, tokens, 500):
-            _, slots, bit, _ = next(spell([words[k] for k in drawn[at:at + 500]], classes[drawn[at:at + 500]], self.bits))
+    def error(self, words: list[bytes], classes: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Coding cost, its slope and its curvature by the weights of each gate (gate, 1 + k + k * k), every word left out of its own counts."""
+        k = len(self.weights)
+        total = np.zeros((_GATES, 1 + k + k * k))
+        for part, slots, bit, owner in spell(words, classes, self.bits):
             inputs, gate = self._left_out(slots, bit)
-            odds = np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
-            miss = bit - 1 / (1 + np.exp(-odds))
-            slope = np.stack([np.bincount(gate, miss * x, _GATES) for x in inputs])
-            total += slope**2
-            self.weights += (RATE * slope / np.sqrt(total)).astype(np.float32)
+            n, odds = weight[part][owner], np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
+            one = 1 / (1 + np.exp(-odds))
+            total[:, 0] += np.bincount(gate, n * np.log1p(np.exp(np.where(bit, -odds, odds))), _GATES)
+            miss, bend = n * (bit - one), n * one * (1 - one)
+            order = np.argsort(gate, kind="stable")
+            edges = np.searchsorted(gate[order], np.arange(_GATES + 1))
+            inputs, miss, bend = inputs[:, order].astype(np.float64), miss[order], bend[order]
+            for g in np.flatnonzero(np.diff(edges)):
+                x = inputs[:, edges[g]:edges[g + 1]]
+                total[g, 1:k + 1] += x @ miss[edges[g]:edges[g + 1]]
+                total[g, k + 1:] += ((x * bend[edges[g]:edges[g + 1]]) @ x.T).ravel()
+        return total
+
+
+def _fit_weights(words: DataFrame, shared: Broadcast[Mixer], start: np.ndarray, passes: int) -> np.ndarray:
+    """Weights with the least coding cost over all ``words`` (word, class, n), by Newton steps for each gate.
+
+    A step that makes a gate worse is halved; the weights returned are the best that were tried.
+    """
+    k = len(start)
+    tried, best, step = start.astype(np.float64), start.astype(np.float64), np.zeros(start.shape)
+    least = np.full(_GATES, np.inf)
+    for _ in range(passes):
+        def run(batches: Iterator[pd.DataFrame], weights: np.ndarray = tried.astype(np.float32)) -> Iterator[pd.DataFrame]:
+            now, total = Mixer(shared.value.bits, shared.value.counts, weights), np.zeros((_GATES, 1 + k + k * k))
+            for batch in batches:
+                total += now.error(batch["word"].tolist(), batch["class"].to_numpy(np.int64), batch["n"].to_numpy(np.float64))
+            yield pd.DataFrame({"total": [total.tobytes()]})
+
+        total = sum((np.frombuffer(t).reshape(_GATES, -1) for t in words.mapInPandas(run, "total binary").toPandas()["total"]), np.zeros((_GATES, 1 + k + k * k)))
+        better = total[:, 0] < least
+        gain = 0.0
+        for g in range(_GATES):
+            if better[g]:
+                best[:, g], least[g] = tried[:, g], total[g, 0]
+                bend = total[g, k + 1:].reshape(k, k)
+                step[:, g] = np.linalg.solve(bend + np.eye(k) * (1 + 1e-6 * np.trace(bend)), total[g, 1:k + 1])
+                gain += step[:, g] @ total[g, 1:k + 1]
+            else:
+                step[:, g] /= 2
+        if better.all() and gain < 1e-5 * least.sum():
+            break
+        tried = best + step
+    return best.astype(np.float32)
 
 
 def _word_table(docs: DataFrame, markers: WordClasses, classes: int) -> DataFrame:
@@ -219,9 +258,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     spark = docs.sparkSession
     root = run_root(spark, "mixing")
     source = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("body"), F.coalesce(learn, F.lit(False)).alias("learn"))
-    ends = source.filter("learn").count()
-    sample = source.filter("learn").filter(F.rand(1) < config.sample_texts / max(ends, 1)).select("body")
-    markers = word_classes.fit(sample, config.markers, config.classes)
+    markers = word_classes.fit(source.filter("learn").select("body"), config.markers, config.classes)
     _word_table(source, markers, config.classes).write.parquet(f"{root}/words")
     table = spark.read.parquet(f"{root}/words")
     distinct, total = table.filter("c > 0").agg(F.count("*"), F.coalesce(F.sum("c"), F.lit(0))).first()
@@ -229,21 +266,17 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     known = words.filter("n > 0").select("key", "word", "class", "n")
 
     tasks = max(4, -(-known.count() // config.words_per_task))
-    counts = _count_bits(known.drop("key").repartition(tasks), config)
+    dealt = known.drop("key").repartition(tasks)
     frequent = max(config.frequent * total, 1.0)
-    top = known.filter(F.col("n") >= 10 * config.frequent * total).toPandas()
-    tail = known.filter(F.col("n") < 10 * config.frequent * total)
-    tail_total = tail.agg(F.sum("n")).first()[0] or 0
-    rest = tail.orderBy("key", "class").limit(config.sample_words).toPandas()
-    rest["n"] = rest["n"] * (tail_total / max(rest["n"].sum(), 1))
-    drawn = pd.concat([top, rest]).sample(frac=1.0, random_state=1)
-    mixer = Mixer(config.table_bits, counts, np.full((len(CONTEXTS) + 1, _GATES), 0.25, np.float32))
-    mixer.refine(drawn["word"].tolist(), drawn["class"].to_numpy(np.int64), drawn["n"].to_numpy(np.float64), config.sample_tokens)
-    shared = spark.sparkContext.broadcast(mixer)
+    start = np.full((len(CONTEXTS) + 1, _GATES), 0.25, np.float32)
+    shared = spark.sparkContext.broadcast(Mixer(config.table_bits, _count_bits(dealt, config), start))
+    weights = _fit_weights(known.drop("key"), shared, start, config.passes)
 
     @F.pandas_udf("double")
     def word_score(column: pd.Series, classes: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.word_scores(column.tolist(), classes.to_numpy()))
+        mixer = shared.value
+        mixer.weights = weights
+        return pd.Series(mixer.word_scores(column.tolist(), classes.to_numpy()))
 
     base = F.log10((F.col("c") + 1) / F.lit(float(total + distinct + 1)))
     words.select("key", "class", "c", "n", base.alias("base"), word_score("word", "class").alias("score")).write.parquet(f"{root}/scores")

@@ -85,10 +85,16 @@ def fit(texts: DataFrame, markers: int = 1000, classes: int = 6) -> WordClasses:
     """Learn the classes from ``texts`` (body). Only the marker pairs, at most ``markers`` squared, reach the driver."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        keys, c = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for batch in batches:
             for _, block in text_blocks(batch["body"]):
-                keys, c = np.unique(Words(block, "plain").hashes(), return_counts=True)
-                yield pd.DataFrame({"key": keys.view(np.int64), "c": c})
+                found, n = np.unique(Words(block, "plain").hashes(), return_counts=True)
+                both, at = np.unique(np.concatenate((keys, found)), return_inverse=True)
+                keys, c = both, np.bincount(at, np.concatenate((c, n)), len(both)).astype(np.int64)
+                if len(keys) > 1_000_000:
+                    yield pd.DataFrame({"key": keys.view(np.int64), "c": c})
+                    keys, c = keys[:0], c[:0]
+        yield pd.DataFrame({"key": keys.view(np.int64), "c": c})
 
     top = (texts.mapInPandas(count, "key long, c long").groupBy("key").agg(F.sum("c").alias("c"))
            .orderBy(F.desc("c"), "key").limit(markers).toPandas())
@@ -97,6 +103,7 @@ def fit(texts: DataFrame, markers: int = 1000, classes: int = 6) -> WordClasses:
         return WordClasses(keys[:0], np.zeros(0, np.int8))
 
     def follow(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(len(keys) ** 2, np.int64)
         for batch in batches:
             for _, block in text_blocks(batch["body"]):
                 words = Words(block, "plain")
@@ -104,7 +111,9 @@ def fit(texts: DataFrame, markers: int = 1000, classes: int = 6) -> WordClasses:
                 text = np.repeat(np.arange(len(block)), words.counts)[hit]
                 at = at[hit]
                 pair, c = np.unique((at[:-1] * len(keys) + at[1:])[text[:-1] == text[1:]], return_counts=True)
-                yield pd.DataFrame({"pair": pair, "c": c})
+                total[pair] += c
+        pair = np.flatnonzero(total)
+        yield pd.DataFrame({"pair": pair, "c": total[pair]})
 
     found = texts.mapInPandas(follow, "pair long, c long").groupBy("pair").agg(F.sum("c").alias("c")).toPandas()
     pairs = np.zeros(len(keys) ** 2)

@@ -249,6 +249,14 @@ def test_mixing_model_beats_word_counts_on_new_texts(spark):
     assert new[0] > new[1]
 
 
+def test_scores_do_not_depend_on_how_a_large_table_is_split(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(3000)]
+    docs = spark.createDataFrame([(k, " ".join(rng.choices(words, k=6))) for k in range(8000)], "doc_id long, text string")
+    one, other = ({r.doc_id: r.score for r in mixing.score_documents(docs.repartition(n, "doc_id"), F.col("doc_id") >= 100).filter("doc_id < 200").collect()} for n in (2, 5))
+    assert all(math.isclose(one[k], other[k], rel_tol=1e-4) for k in range(200))
+
+
 def test_words_of_one_language_share_a_class():
     block = np.kron(np.eye(3), np.full((10, 10), 20.0))
     groups = word_classes.group_markers(block, 3).reshape(3, 10)
