@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, decontaminate, disclosure, language, mixing, neighbours, passages, simhash, toxicity
+from ledgerflow.llm import bpe, byte_tokens, decontaminate, disclosure, language, mixing, neighbours, passages, simhash, toxicity
 from ledgerflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -26,9 +27,9 @@ def _fold(parts: int, id_col: str = "doc_id") -> Column:
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+def tokenizer_path(file: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file, by default the byte-level one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], file)
 
 
 def simhash_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -58,6 +59,11 @@ def token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return bpe.token_digests(_table(spark, sf_dir, "documents"), tokenizer_path())
 
 
+def rank_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token count and check sums of every document under the many-language rank file."""
+    return byte_tokens.rank_token_digests(_table(spark, sf_dir, "documents"), tokenizer_path(RANK_FILE))
+
+
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items found in documents, with where they stand and how similar they are."""
     return decontaminate.contaminated(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
