@@ -33,7 +33,7 @@ from ledgerflow.llm.bpe import ship_vocabulary
 #: Contractions, words, numbers, signs and white space; each match is encoded by itself.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Unicode white space, for ``re``, whose own class holds four more control characters.
-_BLANK = r"\t-\r \x85\xa0  -     　"
+_BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _WORD = re.compile(f"[{_BLANK}]*[^{_BLANK}]+|[{_BLANK}]+")
 _EDGE = re.compile(f"(?<=[^{_BLANK}])(?=[{_BLANK}])")
 #: Characters taken apart at a time, and words remembered, so that memory stays bounded.
