@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import bpe, byte_tokens, decontaminate, disclosure, language, mixing, neighbours, passages, simhash, toxicity
+from ledgerflow.llm import bpe, byte_tokens, decontaminate, disclosure, filter_audit, language, mixing, neighbours, passages, simhash, toxicity
 from ledgerflow.sources.tables import table_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -64,6 +64,11 @@ def rank_token_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return byte_tokens.rank_token_digests(_table(spark, sf_dir, "documents"), tokenizer_path(RANK_FILE))
 
 
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each of five text filters removes from every source, in all 120 orders."""
+    return filter_audit.filter_interactions(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "labels"))
+
+
 def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Benchmark items found in documents, with where they stand and how similar they are."""
     return decontaminate.contaminated(_table(spark, sf_dir, "documents"), _table(spark, sf_dir, "benchmark"))
