@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.draws import uniform, uniform_between, uniform_int
 from ledgerflow.functions.scalars import with_totals
-from ledgerflow.generate.dims import home_cities
+from ledgerflow.generate.dims import Dimensions
 
 ACCOUNT_SPAN = 90_000_000
 ACCOUNT_BASE = 10_000_000
@@ -36,7 +36,7 @@ def generate_accounts(spark: SparkSession, n: int = 1000, seed: int = 7) -> Data
     )
 
 
-def enrich_accounts(accounts: DataFrame, places: DataFrame, seed: int = 7) -> DataFrame:
+def enrich_accounts(accounts: DataFrame, dims: Dimensions, seed: int = 7) -> DataFrame:
     """Weight 1.0 where missing, the share of all weight, and a home town for every account.
 
     A given town is trimmed and title-cased; a missing or blank one is drawn from the
@@ -50,12 +50,8 @@ def enrich_accounts(accounts: DataFrame, places: DataFrame, seed: int = 7) -> Da
         a = a.withColumn("Home_City", F.lit(None).cast("string"))
     a = a.withColumn("Usage_Weight", F.coalesce(F.col("Usage_Weight"), F.lit(1.0)))
     total = a.agg(F.sum("Usage_Weight").alias("_total"))
-    cities = home_cities(places)
-    n = cities.agg(F.max("_n").alias("_n"))
     given = F.nullif(F.initcap(F.trim(F.col("Home_City"))), F.lit(""))
-    drawn_idx = F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_n")).cast("int")
-    a = with_totals(with_totals(a, total), n).withColumn("_city_idx", drawn_idx)
-    a = a.join(cities.select("_city_idx", F.col("City").alias("_drawn")), "_city_idx", "left")
+    a = _drawn_town(with_totals(a, total), dims, seed)
     return a.select(
         "Account_Number", "Current_Balance", "Usage_Weight",
         (F.col("Usage_Weight") / F.col("_total")).alias("Share"),
@@ -63,16 +59,16 @@ def enrich_accounts(accounts: DataFrame, places: DataFrame, seed: int = 7) -> Da
     )
 
 
-def home_city_of_any(df: DataFrame, pool: DataFrame, places: DataFrame, seed: int = 7,
-                     out: str = "Home_City") -> DataFrame:
+def _drawn_town(df: DataFrame, dims: Dimensions, seed: int) -> DataFrame:
+    """Adds ``_drawn``, the home town that hashing the account number picks."""
+    drawn = F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.lit(dims.n_towns)).cast("int")
+    return df.withColumn("_town", drawn).join(dims.towns.withColumnRenamed("City", "_drawn"), "_town", "left").drop("_town")
+
+
+def home_city_of_any(df: DataFrame, pool: DataFrame, dims: Dimensions, seed: int = 7) -> DataFrame:
     """Home town of each row's account: the pool's town, else one drawn from the account."""
-    cities = home_cities(places)
-    n = cities.agg(F.max("_n").alias("_cn"))
     d = df.join(pool.select("Account_Number", F.col("Home_City").alias("_pool_city")), "Account_Number", "left")
-    d = with_totals(d, n).withColumn(
-        "_city_idx", F.floor(uniform(seed, "home-city", F.col("Account_Number")) * F.col("_cn")).cast("int"))
-    d = d.join(cities.select("_city_idx", F.col("City").alias("_drawn")), "_city_idx", "left")
-    return d.withColumn(out, F.coalesce("_pool_city", "_drawn")).drop("_pool_city", "_drawn", "_city_idx", "_cn")
+    return _drawn_town(d, dims, seed).withColumn("Home_City", F.coalesce("_pool_city", "_drawn")).drop("_pool_city", "_drawn")
 
 
 def weight_intervals(pool: DataFrame, block_width: int = 1_000_000) -> DataFrame:

@@ -1,25 +1,25 @@
-"""Dimension lookups for generation: merchant pools and places, indexed for equi-joins.
+"""Dimensions for generation: merchant pools, home towns and countries, indexed for equi-joins.
 
 Every draw becomes an equi-join on ``(pool, index)`` instead of a per-row search. The
-joins carry no broadcast hint: adaptive execution measures the dimension at run time and
-broadcasts it when it is small (as the merchant and place tables are), and keeps a
-shuffle join when it is not.
+indexed tables are stored once per run and their sizes read once, so each draw adds one scan and one
+join to a plan. The joins carry no broadcast hint: adaptive execution measures the
+dimension at run time and broadcasts it when it is small (as the merchant and place tables
+are), and keeps a shuffle join when it is not.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.draws import uniform
-from ledgerflow.functions.scalars import with_totals
+from ledgerflow.sources.storage import run_root
 
 # Merchants of the rapid small-payment scenario (the digital and ride pools' staples).
 VELOCITY_MERCHANTS = ("Tunecloud", "Ridehop", "Appshelf")
 
-POOL_KEYS = ("home_payment", "abroad_payment", "withdrawal", "transfer", "domestic",
-             "international", "global", "global_high", "velocity")
-
 
 def card_mode(seed: int) -> Column:
     """``Card`` becomes Chip or Contactless, drawn once per merchant row per run."""
@@ -29,77 +29,76 @@ def card_mode(seed: int) -> Column:
 
 
 def merchant_pools(merchants: DataFrame, seed: int) -> DataFrame:
-    """One row per (pool key, merchant) with a dense ``_idx`` and the pool's size ``_n``.
+    """One row per (pool key, merchant) with a dense ``_idx``.
 
     ``abroad_payment`` is global and international together, one row per name, the
     international row winning a clash.
     """
-    m = merchants.withColumn("Transaction_Mode", card_mode(seed))
     pool = F.col("Pool")
     by_name = Window.partitionBy("Merchant_Name").orderBy(
-        F.when(pool == "international", 0).otherwise(1), "Merchant_Code")
-    abroad = (m.filter(pool.isin("global", "international"))
-              .withColumn("_r", F.row_number().over(by_name)).filter(F.col("_r") == 1).drop("_r"))
-    parts = [
-        m.filter(pool == "domestic").withColumn("_pool", F.lit("home_payment")),
-        abroad.withColumn("_pool", F.lit("abroad_payment")),
-        m.filter(pool == "atm").withColumn("_pool", F.lit("withdrawal")),
-        m.filter(pool == "transfer").withColumn("_pool", F.lit("transfer")),
-        m.filter(pool == "domestic").withColumn("_pool", F.lit("domestic")),
-        m.filter(pool == "international").withColumn("_pool", F.lit("international")),
-        m.filter(pool == "global").withColumn("_pool", F.lit("global")),
-        m.filter((pool == "global") & (F.col("Max_Amount") >= 500)).withColumn("_pool", F.lit("global_high")),
-        m.filter(F.col("Merchant_Name").isin(*VELOCITY_MERCHANTS) & (pool == "global"))
-        .withColumn("_pool", F.lit("velocity")),
-    ]
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    w = Window.partitionBy("_pool").orderBy("Merchant_Code")
-    return allp.withColumn("_idx", F.row_number().over(w) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy("_pool")))
-
-
-def pick_merchant(df: DataFrame, pools: DataFrame, pool_col: str, u: Column,
-                  prefix: str = "") -> DataFrame:
+        F.when(pool == "international", 0).when(pool == "global", 1).otherwise(2), "Merchant_Code")
+    is_global = pool == "global"
+    member = {
+        "home_payment": pool == "domestic",
+        "abroad_payment": pool.isin("global", "international") & (F.col("_rank") == 1),
+        "withdrawal": pool == "atm",
+        "transfer": pool == "transfer",
+        "domestic": pool == "domestic",
+        "international": pool == "international",
+        "global": is_global,
+        "global_high": is_global & (F.col("Max_Amount") >= 500),
+        "velocity": is_global & F.col("Merchant_Name").isin(*VELOCITY_MERCHANTS),
+    }
+    keys = F.array_compact(F.array(*[F.when(test, F.lit(key)) for key, test in member.items()]))
+    rows = (merchants.withColumns({"Transaction_Mode": card_mode(seed), "_rank": F.row_number().over(by_name)})
+            .withColumn("_pool", F.explode(keys)).drop("_rank"))
+    return rows.withColumn("_idx", F.row_number().over(Window.partitionBy("_pool").orderBy("Merchant_Code")) - 1)
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """Stored merchants (``_pool``, ``_idx``), home towns (``City``, ``_town``) and foreign countries (``_country``,
+    ``_slot``, one row per draw slot), with the number of merchants in each pool, of towns and of slots."""
+
+    merchants: DataFrame
+    pool_sizes: dict[str, int]
+    towns: DataFrame
+    n_towns: int
+    countries: DataFrame
+    n_slots: int
+
+
+def prepare_dimensions(merchants: DataFrame, places: DataFrame, seed: int) -> Dimensions:
+    """Indexes the merchants and places and stores them in a new folder of this run."""
+    spark = merchants.sparkSession
+    root = run_root(spark, "dimensions")
+    towns = places.filter(F.col("Kind") == "home_city").select(
+        F.col("Place").alias("City"), (F.row_number().over(Window.orderBy("Place")) - 1).alias("_town"))
+    slots = places.filter(F.col("Kind") == "foreign_country").select(
+        F.col("Country").alias("_country"), F.explode(F.sequence(F.lit(1), F.col("Draw_Slots"))).alias("_k"))
+    slots = slots.select("_country", (F.row_number().over(Window.orderBy("_country", "_k")) - 1).alias("_slot"))
+    stored = {}
+    for name, df in (("merchants", merchant_pools(merchants, seed)), ("towns", towns), ("countries", slots)):
+        df.coalesce(1).write.parquet(f"{root}/{name}")
+        stored[name] = spark.read.schema(df.schema).parquet(f"{root}/{name}")
+    sizes = {r["_pool"]: r["count"] for r in stored["merchants"].groupBy("_pool").count().collect()}
+    return Dimensions(stored["merchants"], sizes, stored["towns"], stored["towns"].count(), stored["countries"], stored["countries"].count())
+
+
+def pick_merchant(df: DataFrame, dims: Dimensions, pool_col: str, u: Column) -> DataFrame:
     """Joins a uniformly drawn merchant of the row's pool (``pool_col``) onto each row."""
-    sizes = pools.select(F.col("_pool"), F.col("_n")).distinct()
-    cols = ["Merchant_Code", "Merchant_Name", "Min_Amount", "Max_Amount", "Category", "Channel",
-            "Transaction_Mode"]
-    d = df.join(sizes.withColumnRenamed("_pool", pool_col), pool_col, "left")
-    d = d.withColumn("_idx", F.floor(u * F.col("_n")).cast("int")).drop("_n")
-    picked = pools.select(F.col("_pool").alias(pool_col), "_idx", *[F.col(c).alias(prefix + c) for c in cols])
-    return d.join(picked, [pool_col, "_idx"], "left").drop("_idx")
-
-
-def home_cities(places: DataFrame) -> DataFrame:
-    """Home towns with a dense index in name order and the count ``_n``."""
-    h = places.filter(F.col("Kind") == "home_city").select(F.col("Place").alias("City"))
-    return h.withColumn("_city_idx", F.row_number().over(Window.orderBy("City")) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy()))
+    size = F.create_map(*[F.lit(x) for pair in dims.pool_sizes.items() for x in pair])[F.col(pool_col)] if dims.pool_sizes else F.lit(0)
+    picked = dims.merchants.withColumnRenamed("_pool", pool_col).drop("Pool")
+    return df.withColumn("_idx", F.floor(u * size).cast("int")).join(picked, [pool_col, "_idx"], "left").drop("_idx")
 
 
-def foreign_slots(places: DataFrame) -> DataFrame:
-    """Foreign countries exploded into their draw slots, densely numbered (``_slot``)."""
-    f = places.filter(F.col("Kind") == "foreign_country").select(
-        "Country", F.explode(F.sequence(F.lit(1), F.col("Draw_Slots"))).alias("_k"))
-    return f.withColumn("_slot", F.row_number().over(Window.orderBy("Country", "_k")) - 1).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy())).drop("_k")
-
-
-def pick_foreign_country(df: DataFrame, places: DataFrame, u: Column, out: str = "Country") -> DataFrame:
+def pick_foreign_country(df: DataFrame, dims: Dimensions, u: Column, out: str = "Country") -> DataFrame:
     """A foreign country drawn in proportion to its draw slots."""
-    fs = foreign_slots(places)
-    n = fs.agg(F.max("_n").alias("_fn"))
-    d = with_totals(df, n).withColumn("_slot", F.floor(u * F.col("_fn")).cast("int")).drop("_fn")
-    return d.join(fs.select("_slot", F.col("Country").alias(out)), "_slot", "left").drop("_slot")
+    d = df.withColumn("_slot", F.floor(u * F.lit(dims.n_slots)).cast("int"))
+    return d.join(dims.countries.withColumnRenamed("_country", out), "_slot", "left").drop("_slot")
 
 
 def currency_for(country: Column) -> Column:
     """UK gives GBP, USA gives USD, every other country EUR (euro area or not)."""
     c = F.upper(F.trim(country))
     return F.when(c == "UK", F.lit("GBP")).when(c == "USA", F.lit("USD")).otherwise(F.lit("EUR"))
-
-
-def with_currency(df: DataFrame, country: str = "Country", out: str = "Currency") -> DataFrame:
-    return df.withColumn(out, currency_for(F.col(country)))

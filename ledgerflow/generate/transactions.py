@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import GeneratorConfig
 from ledgerflow.functions.draws import uniform, uniform_between, uniform_int
-from ledgerflow.functions.scalars import with_totals
-from ledgerflow.generate.dims import home_cities, merchant_pools, pick_foreign_country, pick_merchant
+from ledgerflow.generate.dims import Dimensions, pick_foreign_country, pick_merchant
 
 BASE_TYPES = ("Withdrawal", "Payment", "Transfer")
 
@@ -37,17 +36,16 @@ def months_of(cfg: GeneratorConfig = GeneratorConfig()) -> list[str]:
 def expand_plan(spark: SparkSession, plan: DataFrame, count_col: str, out: str) -> DataFrame:
     """One row per (month, index) with index below the month's count.
 
-    The plan has one row per month, so its counts are read on the driver; each month's
-    rows are then a ``range`` generated in parallel partitions, never listed.
+    The plan has one row per month, so its counts are read on the driver; the rows are
+    one ``range`` generated in parallel partitions, never listed.
     """
     counts = sorted((r["year_month"], int(r[count_col])) for r in plan.select("year_month", count_col).collect())
-    parts = [spark.range(n).select(F.lit(ym).alias("year_month"), F.col("id").alias(out)) for ym, n in counts]
-    if not parts:
-        return spark.range(0).select(F.lit("").alias("year_month"), F.col("id").alias(out))
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df
+    month, first, total = F.lit(""), F.lit(0), 0
+    for ym, n in counts:
+        month = F.when(F.col("id") >= total, ym).otherwise(month)
+        first = F.when(F.col("id") >= total, total).otherwise(first)
+        total += n
+    return spark.range(total).select(month.alias("year_month"), (F.col("id") - first).alias(out))
 
 
 def month_start(year_month: Column) -> Column:
@@ -67,13 +65,7 @@ def event_time(year_month: Column, seed: int, purpose: str, keys: list[Column],
     return F.timestamp_seconds(secs)
 
 
-def draw_timestamps(df: DataFrame, seed: int, keys: list[Column], hours: tuple[int, int] = (7, 23),
-                    purpose: str = "base-t", out: str = "Timestamp") -> DataFrame:
-    """Adds a uniform event time in the row's ``year_month`` within ``hours``."""
-    return df.withColumn(out, event_time(F.col("year_month"), seed, purpose, keys, hours))
-
-
-def assign_locations(df: DataFrame, places: DataFrame, seed: int, keys: list[Column],
+def assign_locations(df: DataFrame, dims: Dimensions, seed: int, keys: list[Column],
                      mix: tuple[float, float, float] = (0.7, 0.2, 0.1)) -> DataFrame:
     """Home town (UK), another home town (UK, uniform over the other 15), or abroad.
 
@@ -81,25 +73,20 @@ def assign_locations(df: DataFrame, places: DataFrame, seed: int, keys: list[Col
     Needs ``Home_City``; adds ``Location``, ``Country`` and ``_abroad``.
     """
     u = uniform(seed, "loc-mix", *keys)
-    cities = home_cities(places)
-    n = cities.agg(F.max("_n").alias("_cn"))
-    d = with_totals(df.join(cities.select(F.col("City").alias("Home_City"), F.col("_city_idx").alias("_home_idx")),
-                            "Home_City", "left"), n)
-    j = uniform_int(F.lit(0), F.col("_cn") - 2, seed, "loc-other", *keys)
-    d = d.withColumn("_other_idx", F.when(F.col("_home_idx").isNotNull() & (j >= F.col("_home_idx")), j + 1)
-                     .otherwise(j).cast("int"))
-    d = d.join(cities.select(F.col("_city_idx").alias("_other_idx"), F.col("City").alias("_other")),
-               "_other_idx", "left")
+    d = df.join(dims.towns.select(F.col("City").alias("Home_City"), F.col("_town").alias("_home")), "Home_City", "left")
+    j = uniform_int(0, dims.n_towns - 2, seed, "loc-other", *keys)
+    d = d.withColumn("_town", F.when(F.col("_home").isNotNull() & (j >= F.col("_home")), j + 1).otherwise(j).cast("int"))
+    d = d.join(dims.towns.withColumnRenamed("City", "_other"), "_town", "left")
     d = d.withColumn("_band", F.when(u < F.lit(mix[0]), 0).when(u < F.lit(mix[0] + mix[1]), 1).otherwise(2))
-    d = pick_foreign_country(d, places, uniform(seed, "loc-country", *keys), out="_abroad_country")
+    d = pick_foreign_country(d, dims, uniform(seed, "loc-country", *keys), out="_abroad_country")
     return d.withColumns({
         "Location": F.when(F.col("_band") == 0, F.col("Home_City")).when(F.col("_band") == 1, F.col("_other")),
         "Country": F.when(F.col("_band") == 2, F.col("_abroad_country")).otherwise(F.lit("UK")),
         "_abroad": F.col("_band") == 2,
-    }).drop("_home_idx", "_other_idx", "_other", "_band", "_abroad_country", "_cn")
+    }).drop("_home", "_town", "_other", "_band", "_abroad_country")
 
 
-def base_rows(df: DataFrame, merchants: DataFrame, seed: int, keys: list[Column],
+def base_rows(df: DataFrame, dims: Dimensions, seed: int, keys: list[Column],
               atm_amounts: tuple[float, ...] = GeneratorConfig().atm_amounts) -> DataFrame:
     """Type in equal thirds, a merchant from the pool its type and place allow, an amount.
 
@@ -114,7 +101,7 @@ def base_rows(df: DataFrame, merchants: DataFrame, seed: int, keys: list[Column]
                    .otherwise(F.lit("home_payment")))
             .when(F.col("Type") == "Withdrawal", F.lit("withdrawal")).otherwise(F.lit("transfer")))
     d = d.withColumn("_pool", pool)
-    d = pick_merchant(d, merchant_pools(merchants, seed), "_pool", uniform(seed, "merchant", *keys))
+    d = pick_merchant(d, dims, "_pool", uniform(seed, "merchant", *keys))
     atm = F.array(*[F.lit(float(a)) for a in atm_amounts])
     ranged = F.round(uniform_between(F.col("Min_Amount"), F.col("Max_Amount"), seed, "amount", *keys), 2)
     amount = F.when(F.col("Type") == "Withdrawal",

@@ -10,18 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.config import GeneratorConfig, RuleConfig
-from ledgerflow.generate.accounts import (
-    assign_accounts,
-    enrich_accounts,
-    generate_accounts,
-    home_city_of_any,
-)
-from ledgerflow.generate.dims import currency_for
+from ledgerflow.generate.accounts import assign_accounts, enrich_accounts, generate_accounts, home_city_of_any
+from ledgerflow.generate.dims import Dimensions, currency_for, prepare_dimensions
 from ledgerflow.generate.ledger import settle
 from ledgerflow.generate.render import to_raw_rows, transaction_id
-from ledgerflow.generate.scenarios import SCENARIOS, choose_scenarios, expand
-from ledgerflow.generate.transactions import assign_locations, base_rows, expand_plan, months_of, plan_volume
-from ledgerflow.generate.year import generate_year
+from ledgerflow.generate.scenarios import SCENARIOS, expand
+from ledgerflow.generate.transactions import assign_locations, base_rows, months_of
+from ledgerflow.generate.year import generate_year, prepare_generation, scenario_choices
 from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate, prepare_session
 from ledgerflow.sources.tables import read_table
@@ -36,18 +31,20 @@ def _tables(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, "places"))
 
 
-def _pool(spark: SparkSession, tables_dir: str) -> DataFrame:
-    accounts, _, places = _tables(spark, tables_dir)
-    return enrich_accounts(accounts, places, CFG.seed)
+def _prepared(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dimensions]:
+    """The enriched account pool and the indexed dimensions."""
+    accounts, merchants, places = _tables(spark, tables_dir)
+    dims = prepare_dimensions(merchants, places, CFG.seed)
+    return enrich_accounts(accounts, dims, CFG.seed), dims
 
 
-def _scale(accounts: DataFrame) -> float:
+def scale_of(accounts: DataFrame) -> float:
     return max(accounts.count(), 1) / REFERENCE_POOL
 
 
 def enrich_account_pool(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The account pool with default weights, activity shares and a home town for every account."""
-    return _pool(spark, tables_dir)
+    return _prepared(spark, tables_dir)[0]
 
 
 def _slots(spark: SparkSession, n: int) -> DataFrame:
@@ -56,26 +53,21 @@ def _slots(spark: SparkSession, n: int) -> DataFrame:
 
 def assign_transaction_accounts(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
     """An account and opening balance for each of ``n`` slots: weighted pool draws or externals."""
-    acc = assign_accounts(_slots(spark, n), _pool(spark, tables_dir), CFG.seed, CFG.external_share)
+    pool, _ = _prepared(spark, tables_dir)
+    acc = assign_accounts(_slots(spark, n), pool, CFG.seed, CFG.external_share)
     return acc.select("Slot", "Account_Number", "Balance", "Is_External")
 
 
-def _located(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
-    accounts, _, places = _tables(spark, tables_dir)
-    pool = enrich_accounts(accounts, places, CFG.seed)
-    acc = assign_accounts(_slots(spark, n), pool, CFG.seed, CFG.external_share)
-    acc = home_city_of_any(acc, pool, places, CFG.seed)
-    return assign_locations(acc, places, CFG.seed, [F.col("Slot")], CFG.mix)
+def _based(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
+    pool, dims = _prepared(spark, tables_dir)
+    acc = home_city_of_any(assign_accounts(_slots(spark, n), pool, CFG.seed, CFG.external_share), pool, dims, CFG.seed)
+    slot = [F.col("Slot")]
+    return base_rows(assign_locations(acc, dims, CFG.seed, slot, CFG.mix), dims, CFG.seed, slot, CFG.atm_amounts)
 
 
 def assign_transaction_locations(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
     """Home town, another home town or a foreign country for each slot, in the 70/20/10 mix."""
-    return _located(spark, tables_dir, n).select("Slot", "Account_Number", "Location", "Country")
-
-
-def _based(spark: SparkSession, tables_dir: str, n: int) -> DataFrame:
-    _, merchants, _ = _tables(spark, tables_dir)
-    return base_rows(_located(spark, tables_dir, n), merchants, CFG.seed, [F.col("Slot")], CFG.atm_amounts)
+    return _based(spark, tables_dir, n).select("Slot", "Account_Number", "Location", "Country")
 
 
 def assign_merchants(spark: SparkSession, tables_dir: str, n: int = 27_500) -> DataFrame:
@@ -98,29 +90,20 @@ def currency_for_country(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inject_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A scenario and an account for every planned scenario instance of the year."""
-    accounts, _, places = _tables(spark, tables_dir)
-    pool = enrich_accounts(accounts, places, CFG.seed)
-    plan = plan_volume(spark, CFG, _scale(accounts))
-    slots = expand_plan(spark, plan, "Base_Rows", "Slot")
-    acc = assign_accounts(slots, pool, CFG.seed, CFG.external_share, key=("year_month", "Slot"))
-    externals = acc.filter(F.col("Is_External")).select("year_month", "Account_Number").distinct()
-    months = F.array(*[F.lit(m) for m in months_of(CFG)])
-    candidates = pool.select("Account_Number", F.explode(months).alias("year_month")).unionByName(externals)
-    instances = expand_plan(spark, plan, "Instances", "Instance")
-    return choose_scenarios(instances, candidates, CFG.seed).select(
-        "year_month", "Instance", "Scenario", "Account_Number")
+    accounts, merchants, places = _tables(spark, tables_dir)
+    run = prepare_generation(accounts, merchants, places, CFG, scale_of(accounts))
+    return scenario_choices(run, CFG).select("year_month", "Instance", "Scenario", "Account_Number")
 
 
 def scenario_instances(spark: SparkSession, tables_dir: str, scenario: str) -> DataFrame:
     """One instance of ``scenario`` per pool account and month: a fresh account-month each."""
-    accounts, merchants, places = _tables(spark, tables_dir)
-    pool = enrich_accounts(accounts, places, CFG.seed)
+    pool, dims = _prepared(spark, tables_dir)
     months = F.array(*[F.lit(m) for m in months_of(CFG)])
     inst = pool.withColumn("year_month", F.explode(months)).select(
         "year_month", "Account_Number", "Home_City", "Current_Balance",
         (F.col("Account_Number") * 100 + F.substring("year_month", 6, 2).cast("long")).alias("Instance"),
         F.lit(scenario).alias("Scenario"))
-    return expand(inst, merchants, places, CFG.seed)
+    return expand(inst, dims, CFG.seed)
 
 
 def settle_scenario(rows: DataFrame) -> DataFrame:
@@ -178,7 +161,7 @@ def inject_travel_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_transaction_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A generated year of raw rows for the given pool, with scenarios and settled balances."""
     accounts, merchants, places = _tables(spark, tables_dir)
-    return generate_year(accounts, merchants, places, CFG, _scale(accounts))
+    return generate_year(accounts, merchants, places, CFG, scale_of(accounts))
 
 
 def run_layers_with_generation(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import GeneratorConfig
 from ledgerflow.generate.accounts import assign_accounts, enrich_accounts, generate_accounts
+from ledgerflow.generate.dims import prepare_dimensions
+from ledgerflow.generate.scenarios import SCENARIOS
+from ledgerflow.generate.year import generate_year_with_origins, prepare_generation
+from ledgerflow.plans import generated
 from ledgerflow.plans import generation as g
 from ledgerflow.sources.tables import read_table
 
@@ -26,7 +30,8 @@ def test_generated_accounts_are_unique_and_in_range(spark):
 
 
 def test_same_seed_same_rows_whatever_the_partitioning(spark, sf001):
-    pool = enrich_accounts(read_table(spark, sf001, "accounts"), read_table(spark, sf001, "places"))
+    dims = prepare_dimensions(read_table(spark, sf001, "merchants"), read_table(spark, sf001, "places"), seed=7)
+    pool = enrich_accounts(read_table(spark, sf001, "accounts"), dims)
     a = assign_accounts(spark.range(3000).withColumnRenamed("id", "Slot").repartition(1), pool)
     b = assign_accounts(spark.range(3000).withColumnRenamed("id", "Slot").repartition(7), pool)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -149,3 +154,30 @@ def test_merchants_are_uniform_within_each_pool(spark, sf001):
         n, k = sum(cs), sizes[name]
         sd = math.sqrt(n * (1 / k) * (1 - 1 / k))
         assert all(abs(c - n / k) <= 4 * sd + 1e-9 for c in cs), name
+
+
+def test_rules_against_the_origins_of_a_generated_year(spark, sf001):
+    rows = {r.Scenario: r for r in generated.rule_detection_quality(spark, sf001).collect()}
+    assert set(rows) == {*SCENARIOS, "ordinary"}
+    assert rows["foreign_decline"].Fraud_Rows == rows["foreign_decline"].Rows > 0
+    assert rows["foreign_burst"].Alerted_Rows == rows["foreign_burst"].Rows > 0
+    assert rows["travel"].Alerted_Rows * 2 >= rows["travel"].Rows > 0
+    assert all(r.Alert_Rate == (r.Alerted_Rows / r.Rows if r.Rows else None) for r in rows.values())
+    assert sum(r.Rows for r in rows.values()) == g.generate_transaction_year(spark, sf001).count()
+
+
+def test_a_generated_year_keeps_the_ledger_and_a_broken_one_is_found(spark, sf001, scratch_dir):
+    rows = {r.Check: r for r in generated.validate_generated_year(spark, sf001).collect()}
+    assert len(rows) == 7 and all(r.Violations == 0 for r in rows.values())
+    assert rows["covered"].Rows + rows["uncovered_foreign"].Rows + rows["uncovered_other"].Rows == rows["id"].Rows
+    tables = [read_table(spark, sf001, t) for t in ("accounts", "merchants", "places")]
+    run = prepare_generation(*tables, scale=0.01)
+    raw, origins = generate_year_with_origins(spark, scratch_dir, run)
+    late = raw.withColumn("Closing_Balance", F.col("Closing_Balance") + (F.col("Status") == "completed").cast("int"))
+    broken = {r.Check for r in generated.ledger_checks(late, origins, run.pool).collect() if r.Violations}
+    assert {"covered", "chain"} <= broken and "currency" not in broken
+
+
+def test_the_plan_of_a_year_is_small(spark, sf001):
+    plan = g.generate_transaction_year(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") <= 40
