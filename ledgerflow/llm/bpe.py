@@ -15,6 +15,7 @@ from array import array
 from functools import cache
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark import SparkFiles
@@ -167,16 +168,6 @@ def ship_vocabulary(spark: SparkSession, path: str) -> str:
     return Path(path).name
 
 
-def encoded(text: Column, file: str) -> Column:
-    """array<int> of token ids of a text column; null reads as empty."""
-
-    @F.pandas_udf("array<int>")
-    def of(texts: pd.Series) -> pd.Series:
-        return pd.Series([array("i", vocabulary(file).encode(t)).tolist() for t in texts], dtype=object)
-
-    return of(text)
-
-
 def decoded(ids: Column, file: str) -> Column:
     """Text of a column of token ids; null ids stay null."""
 
@@ -187,6 +178,23 @@ def decoded(ids: Column, file: str) -> Column:
     return of(ids)
 
 
+def tokenised(text: Column, file: str) -> Column:
+    """struct(n_tokens, ids, round_trip) of a text column, each text encoded once; null reads as empty.
+
+    ``round_trip`` tells whether the ids decode to the text.
+    """
+
+    @F.pandas_udf("n_tokens long, ids array<int>, round_trip boolean")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        words, rows = vocabulary(file), []
+        for text in texts:
+            ids = words.encode(text)
+            rows.append((len(ids) // 4, np.frombuffer(ids, np.int32), words.decode(ids) == (text or "")))
+        return pd.DataFrame(rows, columns=["n_tokens", "ids", "round_trip"])
+
+    return of(text)
+
+
 def token_digests(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_tokens, ids_sha256, decoded_sha256) of every row: a check sum of the ids and of the
     text they decode to, for comparing tokenised corpora without storing the ids.

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.text import Words, mix, text_blocks
+from ledgerflow.llm.text import Words, mix, spare_name, text_blocks
 from ledgerflow.sources.storage import ensure_checkpoint_dir
 
 KINDS = ("email", "ip", "card", "phone")
@@ -232,8 +232,8 @@ def sanitise(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([mask(t, s) for t, s in zip(texts, spans)], dtype=object)
 
+    key, size, marked = (spare_name(docs.columns, name) for name in ("key", "size", "spans"))
     spans = (find_personal_data(docs, id_col, text_col, config).filter(F.col("spans") != "")
-             .groupBy(F.col("key").alias("_key"), F.col("size").alias("_size")).agg(F.first("spans").alias("_spans")))
-    on = (F.xxhash64(F.col(text_col)) == F.col("_key")) & (F.length(F.col(text_col)) == F.col("_size"))
-    joined = docs.join(spans, on, "left")
-    return joined.select(*[(masked(F.col(text_col), F.col("_spans")) if c == text_col else F.col(c)).alias(c) for c in docs.columns])
+             .groupBy(F.col("key").alias(key), F.col("size").alias(size)).agg(F.first("spans").alias(marked)))
+    joined = docs.join(spans, (F.xxhash64(text_col) == F.col(key)) & (F.length(text_col) == F.col(size)), "left")
+    return joined.select(*[(masked(F.col(text_col), F.col(marked)) if c == text_col else F.col(c)).alias(c) for c in docs.columns])

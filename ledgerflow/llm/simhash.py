@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import connected_components
+from ledgerflow.llm.text import spare_name
 from ledgerflow.sources.storage import ensure_checkpoint_dir
 
 HASH_SEED = 42
@@ -107,9 +108,11 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          size: int = 3, radius: int = 2) -> DataFrame:
     """The documents, one of each near-duplicate group (the smallest id); all columns are kept.
 
-    Of repeated rows with one id a single row stays. Rows without id stay as they are.
+    Of repeated rows a single one stays. Different texts that share an id stay or go together, so
+    none is lost to the other. Rows without id stay as they are.
     """
     groups = near_duplicates(docs, id_col, text_col, size, radius)
     kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return (docs.filter(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").dropDuplicates([id_col])
-            .unionByName(docs.filter(F.col(id_col).isNull())))
+    text = spare_name(docs.columns, "hash")
+    named = docs.filter(F.col(id_col).isNotNull()).join(kept, id_col, "left_semi").withColumn(text, F.xxhash64(text_col))
+    return named.dropDuplicates([id_col, text]).drop(text).unionByName(docs.filter(F.col(id_col).isNull()))

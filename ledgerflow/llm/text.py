@@ -65,6 +65,11 @@ def text_blocks(texts: Iterable[str | None], limit: int = BLOCK_CHARS) -> Iterat
         yield first, block
 
 
+def spare_name(columns: list[str], wanted: str) -> str:
+    """A column name that none of ``columns`` has: it is longer than all of them."""
+    return f"{max(columns, key=len)}_{wanted}"
+
+
 class Words:
     """The words of a block of texts.
 

@@ -302,3 +302,22 @@ def test_revisits_by_hand(spark):
     got = {r.record_id: r for r in revisits.resolve_revisits(records.withColumn("fetched_at", F.timestamp_seconds("fetched_at"))).collect()}
     assert {k: (r.outcome, r.body) for k, r in got.items()} == {3: ("resolved", "one"), 4: ("resolved", "two"), 5: ("changed", None), 6: ("no_response", None), 7: ("no_response", None)}
     assert {h["name"]: h["value"] for h in got[3].headers} == {"content-type": "text/html", "etag": '"v1"', "date": "d3"}
+
+
+def test_tokens_with_a_round_trip(spark, vocabulary_path):
+    docs, file = frame(spark, ["two  words", "é\n🙂"]), bpe.ship_vocabulary(spark, vocabulary_path)
+    rows = docs.select("text", bpe.tokenised(docs.text, file).alias("t")).select("text", "t.*")
+    for row in rows.withColumn("back", bpe.decoded(rows.ids, file)).collect():
+        assert row.round_trip and row.n_tokens == len(row.ids) and row.back == (row.text or "")
+
+
+def test_near_copies_keep_different_texts_under_one_id(spark):
+    rows = [(1, prose(1, 80)), (1, prose(2, 80)), (1, prose(1, 80)), (2, prose(1, 80)), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[1], rows[4]], key=str)
+
+
+def test_masking_keeps_columns_of_any_name(spark):
+    rows = [(1, "mail ann@example.org now", "a", 3, "b"), (2, None, None, None, None), (2, None, None, None, None)]  # the address is made up
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _key string, _size int, _spans string")
+    assert sorted(map(tuple, disclosure.sanitise(docs).collect())) == [(1, "mail [EMAIL] now", "a", 3, "b"), *rows[1:]]
