@@ -41,9 +41,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with their number and the check that they decode to the text."""
     file = bpe.ship_vocabulary(spark, tokenizer_path())
-    ids = docs.select("doc_id", "text", bpe.encoded(F.col("text"), file).alias("ids"))
-    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
-                      (bpe.decoded(F.col("ids"), file) == F.coalesce("text", F.lit(""))).alias("round_trip"))
+    return docs.select("doc_id", bpe.tokenised(F.col("text"), file).alias("t")).select("doc_id", "t.*")
 
 
 STAGES = [
