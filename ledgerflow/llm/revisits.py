@@ -45,36 +45,41 @@ def merge_headers(stored: Column, fresh: Column) -> Column:
     return F.concat(F.filter(stored, lambda h: ~F.array_contains(names, h["name"])), permitted)
 
 
-def resolve_revisits(records: DataFrame, slice_seconds: int = 86_400) -> DataFrame:
+def resolve_revisits(records: DataFrame, slice_seconds: int = 600) -> DataFrame:
     """Every revisit of ``records`` (record_id, url, fetched_at, kind, headers, body) with what it stands for.
 
     Returns record_id, url, fetched_at, outcome, response_id, headers and body. ``outcome`` is
     ``resolved``, ``no_response`` (none earlier), ``changed`` (a validator differs) or ``unverified``
     (no validator on both sides); only resolved ones have a body and merged headers. Of responses at
-    one time the largest record_id counts. Repeated rows are read once. A revisit without URL or time has no
-    response, a response without them serves none. Other columns are not read.
+    one time the largest record_id counts. Rows that are equal in all six columns are read once, so records without an
+    id stay apart. A revisit without URL or time has no response, a response without them serves none. Other columns are not read.
+
+    Everything is decided on rows without bodies; each body then moves once.
     """
-    rows = records.select("record_id", "url", "fetched_at", "kind", "headers", "body").dropDuplicates(["record_id", "kind"])
+    columns = ["record_id", "url", "fetched_at", "kind", "headers", "body"]
+    rows = records.select(*columns, F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit(1), *columns).alias("b")).alias("key"))
     parsed = parse_headers(F.col("headers"))
-    light = rows.select("record_id", "url", "fetched_at", "kind", parsed.alias("h"), canonical_url(F.col("url")).alias("place"), F.unix_micros("fetched_at").alias("at"))
-    light = light.select("*", F.regexp_replace(header(F.col("h"), "etag"), "^W/", "").alias("etag"), header(F.col("h"), "last-modified").alias("modified"),
-                         F.floor(F.col("at") / (slice_seconds * 1_000_000)).alias("slice"))
-    usable = (F.col("kind") == "response") & F.col("place").isNotNull() & F.col("at").isNotNull()
-    timed = light.filter(usable | ((F.col("kind") == "revisit") & F.col("place").isNotNull() & F.col("at").isNotNull()))
-    response = F.when(usable, F.struct("at", "record_id", "etag", "modified"))
+    light = (rows.filter(F.col("kind").isin("response", "revisit")).groupBy("key").agg(
+        *[F.first(c).alias(c) for c in columns if c != "body"], F.count("*").alias("copies")).withColumns({
+            "place": canonical_url(F.col("url")), "at": F.unix_micros("fetched_at"),
+            "etag": F.regexp_replace(header(parsed, "etag"), "^W/", ""), "modified": header(parsed, "last-modified")}))
+    timed = light.filter("place IS NOT NULL AND at IS NOT NULL").withColumn("slice", F.floor(F.col("at") / (slice_seconds * 1_000_000)))
+    response = F.when(F.col("kind") == "response", F.struct("at", "record_id", "key", "etag", "modified"))
     carried = (timed.groupBy("place", "slice").agg(F.max(response).alias("last"))
                .select("place", "slice", F.max("last").over(W.partitionBy("place").orderBy("slice").rowsBetween(W.unboundedPreceding, -1)).alias("carried")))
     inside = F.max(response).over(W.partitionBy("place", "slice").orderBy("at").rangeBetween(W.unboundedPreceding, -1))
     found = (timed.withColumn("inside", inside).filter("kind = 'revisit'").join(carried, ["place", "slice"])
-             .select("record_id", F.coalesce("inside", "carried").alias("r"), "etag", "modified"))
+             .withColumn("r", F.coalesce("inside", "carried")).drop("place", "slice", "inside", "carried"))
+    lost = light.filter("kind = 'revisit' AND (place IS NULL OR at IS NULL)").drop("place")
+    found = found.unionByName(lost, allowMissingColumns=True)
     same = F.when(F.col("etag").isNotNull() & F.col("r.etag").isNotNull(), F.col("etag") == F.col("r.etag")).when(
         F.col("modified").isNotNull() & F.col("r.modified").isNotNull(), F.col("modified") == F.col("r.modified"))
     outcome = F.when(F.col("r").isNull(), "no_response").when(same, "resolved").when(~same, "changed").otherwise("unverified")
-    matched = found.select("record_id", outcome.alias("outcome"), F.col("r.record_id").alias("response_id"))
-    stored = rows.filter("kind = 'response'").select(F.col("record_id").alias("response_id"), parsed.alias("stored"), F.col("body").alias("whole"))
-    good = (matched.filter("outcome = 'resolved'").join(stored, "response_id")
-            .select("record_id", "stored", "whole"))
-    return (light.filter("kind = 'revisit'").select("record_id", "url", "fetched_at", "h")
-            .join(matched, "record_id", "left").join(good, "record_id", "left")
-            .select("record_id", "url", "fetched_at", F.coalesce("outcome", F.lit("no_response")).alias("outcome"), "response_id",
-                    F.when(F.col("stored").isNotNull(), merge_headers(F.col("stored"), F.col("h"))).alias("headers"), F.col("whole").alias("body")))
+    # Revisits without content keep their own key, which no response has, so they stay spread over the tasks.
+    wanted = F.when(same, F.col("r.key")).otherwise(F.col("key"))
+    found = found.select("record_id", "url", "fetched_at", "headers", outcome.alias("outcome"), F.col("r.record_id").alias("response_id"), wanted.alias("key"))
+    stored = rows.filter("kind = 'response'").select("key", F.col("headers").alias("stored"), "body", F.lit(True).alias("found"))
+    if not light.filter("kind = 'response' AND copies > 1").isEmpty():
+        stored = stored.dropDuplicates(["key"])
+    merged = F.when(F.col("found"), merge_headers(parse_headers(F.col("stored")), parsed))
+    return found.join(stored, "key", "left").select("record_id", "url", "fetched_at", "outcome", "response_id", merged.alias("headers"), "body")

@@ -304,6 +304,35 @@ def test_revisits_by_hand(spark):
     assert {h["name"]: h["value"] for h in got[3].headers} == {"content-type": "text/html", "etag": '"v1"', "date": "d3"}
 
 
+@pytest.mark.parametrize("slice_seconds", [600, 7])
+def test_revisits_equal_a_search_of_all_responses(spark, slice_seconds):
+    """One busy address, ties in time, records without an id, and repeated rows; all made up."""
+    rng, rows = random.Random(5), []
+    for k in range(900):
+        kind, tag = rng.choice(["response", "revisit", "metadata"]), rng.choice(["u", "v", None])
+        head = f"ETag: {tag}" if tag else rng.choice(["Last-Modified: m", "", None])
+        rows.append((None if k % 7 == 0 else k, rng.choice(["http://busy.org/"] * 9 + [f"http://a.org/{k % 5}", None]), rng.choice([rng.randrange(400), None, 100]),
+                     kind, head, f"body {k}" if kind == "response" else None))
+    records = spark.createDataFrame(rows + rows[:40], "record_id long, url string, fetched_at long, kind string, headers string, body string")
+    got = revisits.resolve_revisits(records.withColumn("fetched_at", F.timestamp_seconds("fetched_at")), slice_seconds)
+    got = Counter((r.record_id, r.url, r.fetched_at and int(r.fetched_at.timestamp()), r.outcome, r.response_id) for r in got.collect() if r.outcome != "resolved" or r.body)
+    want, unsure = Counter(), 0
+    for doc, url, at, kind, head, _ in set(rows):
+        if kind != "revisit":
+            continue
+        earlier = [r for r in set(rows) if r[3] == "response" and r[1] == url and None not in (url, at, r[2]) and r[2] < at]
+        best = max(((r[2], r[0] if r[0] is not None else -1) for r in earlier), default=None)
+        last = [r for r in earlier if (r[2], r[0] if r[0] is not None else -1) == best]
+        tags = {(h or "").partition(": ")[::2] for h in (r[4] for r in last)}
+        if len(tags) > 1:  # several responses without an id at one time: any of them may count
+            unsure += 1
+            continue
+        name, value = (head or "").partition(": ")[::2]
+        outcome = "no_response" if not last else "unverified" if not name or (name, ) != tuple(t[0] for t in tags) else "resolved" if (name, value) in tags else "changed"
+        want[doc, url, at, outcome, last[0][0] if last else None] += 1
+    assert sum(got.values()) == sum(want.values()) + unsure and not want - got
+
+
 def test_tokens_with_a_round_trip(spark, vocabulary_path):
     docs, file = frame(spark, ["two  words", "é\n🙂"]), bpe.ship_vocabulary(spark, vocabulary_path)
     rows = docs.select("text", bpe.tokenised(docs.text, file).alias("t")).select("text", "t.*")
