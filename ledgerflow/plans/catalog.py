@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from ledgerflow.config import RuleConfig
 from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate, prepare_session
+from ledgerflow.plans.storage import merge_landing
 from ledgerflow.sources.sinks import empty_month, insert_months, write_table
-from ledgerflow.sources.storage import run_root
+from ledgerflow.sources.storage import ensure_checkpoint_dir, run_root
 from ledgerflow.sources.tables import read_table
 
 DATABASE = "ledgerflow"
@@ -50,15 +51,26 @@ def first_load(accounts: DataFrame, raw: DataFrame, database: str = DATABASE, cf
 def add_folders(raw: DataFrame, database: str = DATABASE, cfg: RuleConfig = RuleConfig()) -> dict[str, bool]:
     """Adds landed folders, each whole, and updates the layers; returns the months that changed.
 
-    A folder that lands again replaces its earlier rows. Months are labelled on their own, so a month
-    whose cleansed rows stay the same keeps its labels.
+    New folders are cleansed alone and merged into the months that they reach. A folder that lands again
+    replaces its earlier rows, which can bring other versions back, so then all raw rows are cleansed.
+    Months are labelled on their own, so a month whose cleansed rows stay the same keeps its labels.
     """
     spark = prepare_session(raw.sparkSession)
     if cfg.scope != "month":
         raise ValueError("months can be updated alone only under month scope")
+    ensure_checkpoint_dir(spark)
+    landed = spark.table(f"{database}.raw").select("Load_Month").distinct()
+    again = not raw.select("Load_Month").distinct().join(landed, "Load_Month", "left_semi").isEmpty()
     insert_months(raw, f"{database}.raw")
-    cleansed = cleanse(spark.table(f"{database}.raw"))[0]
-    changed = changed_months(cleansed, f"{database}.cleansed")
+    if again:
+        cleansed = cleanse(spark.table(f"{database}.raw"))[0].checkpoint()
+        changed = changed_months(cleansed, f"{database}.cleansed")
+    else:
+        cleansed, months = merge_landing(spark.table(f"{database}.cleansed"), cleanse(raw)[0])
+        # The table is about to be written from its own rows.
+        cleansed = cleansed.checkpoint()
+        having = {r[0] for r in cleansed.select("year_month").distinct().collect()}
+        changed = {month: month in having for month in months}
     kept = [month for month, has_rows in changed.items() if has_rows]
     insert_months(cleansed.filter(F.col("year_month").isin(kept)), f"{database}.cleansed")
     insert_months(curate(spark.table(f"{database}.cleansed").filter(F.col("year_month").isin(kept)), cfg), f"{database}.curated")

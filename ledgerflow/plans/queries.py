@@ -569,13 +569,23 @@ def merge_raw_batches_into_cleansed(spark: SparkSession, tables_dir: str) -> Dat
     return merge_batches(raw(spark, tables_dir), f"{root}/cleansed", f"{root}/quarantine")
 
 
+def publish_layer_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A new version of the layers for each landed folder; returns each month's figures in every version."""
+    from ledgerflow.plans.storage import landings, publish_landing, version_figures
+    from ledgerflow.sources.storage import run_root
+    rows, root = raw(spark, tables_dir), run_root(spark, "versions")
+    for month in landings(rows):
+        publish_landing(rows.filter(F.col("Load_Month") == F.lit(month)), root, month)
+    return version_figures(spark, root)
+
+
 def scan_one_month(spark: SparkSession, tables_dir: str, year_month: str = "2024_06") -> DataFrame:
     """One month of a stored cleansed layer, read through partition pruning."""
     from ledgerflow.plans.storage import read_layer
-    from ledgerflow.sources.sinks import write_monthly
     from ledgerflow.sources.storage import run_root
+    from ledgerflow.sources.versions import publish
     root = run_root(spark, "scan")
-    write_monthly(cleansed(spark, tables_dir), f"{root}/cleansed", replace="all")
+    publish(cleansed(spark, tables_dir), f"{root}/cleansed")
     return read_layer(spark, root, "cleansed", year_month)
 
 

@@ -5,15 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.config import RuleConfig
 from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate
 from ledgerflow.plans.queries import cleansed, raw
-from ledgerflow.plans.storage import merge_batch, merge_batches, read_export, read_layer, rerun_month, run_layers
-from ledgerflow.schemas import RAW_CSV_SCHEMA
-from ledgerflow.sources.sinks import export_csv_monthly, read_csv_layer, write_monthly
+from ledgerflow.plans.storage import (landings, merge_batch, merge_batches, merge_landing, publish_landing, read_export, read_layer,
+                                       rerun_month, run_layers)
+from ledgerflow.schemas import CLEANSED_SCHEMA, CURATED_SCHEMA, RAW_CSV_SCHEMA
+from ledgerflow.sources.sinks import export_csv_monthly, read_csv_layer
+from ledgerflow.sources.versions import changed_months, publish, read_version, versions
 
 
 def same(a, b) -> bool:
@@ -41,8 +44,8 @@ def test_rerun_replaces_only_its_month(spark, sf001, scratch_dir):
     before = _files(f"{scratch_dir}/curated")
     out = rerun_month(r, scratch_dir, "2024_03")
     after = _files(f"{scratch_dir}/curated")
-    others = {p: t for p, t in before.items() if "year_month=2024_03" not in p}
-    assert all(after.get(p) == t for p, t in others.items())
+    assert all(after.get(p) == t for p, t in before.items())
+    assert {p.split("year_month=")[1][:7] for p in after.keys() - before.keys()} == {"2024_03"}
     assert same(out, curate(cleansed(spark, sf001)))
 
 
@@ -53,7 +56,7 @@ def test_resume_after_a_partial_layer(spark, sf001, scratch_dir):
     run_cleanse_stage(r, scratch_dir)
     mark_stage(spark, scratch_dir, "cleansed", "nightly")
     partial = curate(read_layer(spark, scratch_dir, "cleansed")).filter(F.col("year_month") <= "2024_02")
-    write_monthly(partial.limit(50), f"{scratch_dir}/curated", replace="all")
+    publish(partial.limit(50), f"{scratch_dir}/curated")
     before = _files(f"{scratch_dir}/cleansed")
     out = run_layers(r, scratch_dir, run_id="nightly")
     assert _files(f"{scratch_dir}/cleansed") == before
@@ -67,8 +70,10 @@ def test_merged_batches_equal_cleansing_and_reapplying_changes_nothing(spark, sf
     out = merge_batches(r, table, quarantine)
     assert same(out, cleansed(spark, sf001))
     first = sorted(row[0] for row in r.select("Load_Month").distinct().collect())[0]
-    merge_batch(r.filter(F.col("Load_Month") == first), table, quarantine)
-    assert same(spark.read.parquet(table).select(*out.columns), cleansed(spark, sf001))
+    before = versions(spark, table)
+    assert merge_batch(r.filter(F.col("Load_Month") == first), table, quarantine) == []
+    assert versions(spark, table) == before
+    assert same(read_version(spark, table, CLEANSED_SCHEMA), cleansed(spark, sf001))
     from ledgerflow.plans.queries import quarantine_bad_timestamps
     assert spark.read.parquet(quarantine).count() == quarantine_bad_timestamps(spark, sf001).count()
 
@@ -119,3 +124,41 @@ def test_a_month_emptied_by_a_merge_or_a_rerun_keeps_no_row(spark, sf001, scratc
     assert rerun_month(early, f"{scratch_dir}/run", "2024_03").count() == 0
     assert read_layer(spark, f"{scratch_dir}/run", "curated").count() == 0
     assert read_export(spark, f"{scratch_dir}/run", "curated").count() == 0
+
+
+def test_a_write_that_breaks_off_leaves_the_layer_readable(spark, sf001, scratch_dir):
+    base, root = cleansed(spark, sf001), f"{scratch_dir}/cleansed"
+    publish(base, root, "first")
+    stops = F.when(F.col("year_month") == "2024_09", F.raise_error(F.lit("stopped"))).otherwise(F.col("Type"))
+    with pytest.raises(Exception, match="stopped"):
+        publish(base.withColumn("Type", stops), root, "second")
+    assert versions(spark, root) == ["first"] and same(read_version(spark, root, CLEANSED_SCHEMA), base)
+    publish(base.limit(0), root, "second", months=["2024_09"])
+    assert changed_months(spark, root, "second") == ["2024_09"]
+    assert same(read_version(spark, root, CLEANSED_SCHEMA), base.filter("year_month != '2024_09'"))
+    assert same(read_version(spark, root, CLEANSED_SCHEMA, "first"), base)
+
+
+def test_every_landing_is_a_version_that_equals_a_full_run(spark, sf001, scratch_dir):
+    r = raw(spark, sf001)
+    months = landings(r)
+    for month in [*months, months[0]]:
+        publish_landing(r.filter(F.col("Load_Month") == month), scratch_dir, month)
+    assert versions(spark, f"{scratch_dir}/curated") == months
+    for month in (months[3], months[-1]):
+        whole = curate(cleanse(r.filter(F.col("Load_Month") <= month))[0])
+        assert same(read_version(spark, f"{scratch_dir}/curated", CURATED_SCHEMA, month), whole)
+
+
+def test_a_landing_reads_and_writes_only_months_it_can_change(spark, sf001, scratch_dir):
+    base = cleansed(spark, sf001)
+    publish(base, f"{scratch_dir}/table")
+    row = base.filter("year_month = '2024_05'").limit(1).checkpoint()
+    later = row.withColumn("Timestamp", F.col("Timestamp") + F.expr("interval 40 days"))
+    earlier = row.withColumn("Timestamp", F.col("Timestamp") - F.expr("interval 40 days")).withColumn("year_month", F.date_format("Timestamp", "yyyy_MM"))
+    table = read_version(spark, f"{scratch_dir}/table", CLEANSED_SCHEMA)
+    assert merge_landing(table, later)[1] == []
+    rows, months = merge_landing(table, earlier)
+    assert months == sorted({"2024_05", earlier.first().year_month})
+    scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
+    assert scans and all("PartitionFilters: [year_month" in line for line in scans)
