@@ -5,6 +5,9 @@ best bin first: a priority queue holds the branches not yet taken, nearest first
 visited in that order. How many leaves is calibrated: visits widen until sample queries, held
 against brute force over the sample, reach the wanted recall. Vectors are lengthened by one
 component that evens out their norms, so the largest inner product is the smallest distance.
+
+The nearest leaf is searched first. Its k-th score goes along to the others, which return only
+vectors that reach it, so few rows leave a leaf however many are compared there.
 """
 
 from __future__ import annotations
@@ -116,14 +119,15 @@ def calibrate(tree: Tree, x: np.ndarray, k: int, config: TreeConfig) -> int:
     return visits
 
 
-def _best(q: np.ndarray, c: np.ndarray, q_ids: np.ndarray, c_ids: np.ndarray, k: int) -> pd.DataFrame:
-    """The k best candidates of each query, ties to the smaller id; scores summed the same way for every pair."""
+def _best(q: np.ndarray, c: np.ndarray, q_ids: np.ndarray, c_ids: np.ndarray, least: np.ndarray, k: int) -> pd.DataFrame:
+    """The k best candidates of each query that reach its ``least`` score, ties to the smaller id; scores summed the same way for every pair."""
     rough, rows = q @ c.T, []
     rough[q_ids[:, None] == c_ids] = -np.inf
     for i, row in enumerate(rough):
         edge = np.partition(row, -k)[-k] if len(row) > k else -np.inf
         near = np.flatnonzero((row >= edge - 1e-9 * max(1.0, abs(edge))) & (row > -np.inf)) if edge > -np.inf else np.flatnonzero(row > -np.inf)
         exact = (c[near] * q[i]).sum(axis=1)
+        near, exact = near[exact >= least[i]], exact[exact >= least[i]]
         top = np.lexsort((c_ids[near], -exact))[:k]
         rows.append(pd.DataFrame({"query_id": q_ids[i], "vec_id": c_ids[near[top]], "score": exact[top]}))
     return pd.concat(rows)
@@ -175,22 +179,31 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, id_col
             out.append(taken)
         return pd.Series(out, dtype=object)
 
-    routed = rows.filter("q").select("id", "v", F.explode(route("v")).alias("leaf")).checkpoint()
+    routed = rows.filter("q").select("id", "v", F.posexplode(route("v")).alias("nth", "leaf")).checkpoint()
     asked = {r["leaf"]: r["count"] for r in routed.groupBy("leaf").count().collect()}
     parts = spark.createDataFrame([(at, -(-n // config.block_rows), -(-asked.get(at, 0) // config.block_rows)) for at, n in held.items()],
                                   "leaf int, blocks int, groups int")
     salt = lambda n: F.pmod(F.xxhash64("id"), F.greatest(n, F.lit(1))).cast("int")
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.greatest(n, F.lit(1)) - 1))
-    left = routed.join(F.broadcast(parts), "leaf").select(F.col("id").alias("q_id"), F.col("v").alias("q"), F.col("leaf").alias("leaf"), salt(F.col("groups")).alias("g"), spread(F.col("blocks")).alias("b"))
     right = filed.join(F.broadcast(parts), "leaf").select("id", "v", "leaf", salt(F.col("blocks")).alias("b"), spread(F.col("groups")).alias("g"))
 
     def compare(q: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         if not len(q) or not len(c):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return _best(np.stack(q["q"]), np.stack(c["v"]), q["q_id"].to_numpy(), c["id"].to_numpy(), k)
-
-    key = ["leaf", "b", "g"]
-    right = right.select(*[F.col(c).alias(c) for c in right.columns])
-    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(compare, "query_id long, vec_id long, score double")
+        return _best(np.stack(q["q"]), np.stack(c["v"]), q["q_id"].to_numpy(), c["id"].to_numpy(), q["least"].to_numpy(), k)
+
+    def search(asked: DataFrame) -> DataFrame:
+        """Best vectors of each (query, leaf) in ``asked``, which also has the ``least`` score that counts."""
+        left = asked.join(F.broadcast(parts), "leaf").select(F.col("id").alias("q_id"), F.col("v").alias("q"), "least", "leaf",
+                                                             salt(F.col("groups")).alias("g"), spread(F.col("blocks")).alias("b"))
+        key = ["leaf", "b", "g"]
+        held_rows = right.select(*[F.col(c).alias(c) for c in right.columns])
+        return left.groupBy(*key).cogroup(held_rows.groupBy(*key)).applyInPandas(compare, "query_id long, vec_id long, score double")
+
+    nearest = search(routed.filter("nth = 0").withColumn("least", F.lit(float("-inf")))).checkpoint()
+    kth = F.get(F.sort_array(F.collect_list("score"), asc=False), F.lit(k - 1))
+    least = nearest.groupBy(F.col("query_id").alias("id")).agg(F.coalesce(kth, F.lit(float("-inf"))).alias("least"))
+    rest = routed.filter("nth > 0").join(least, "id", "left").fillna(float("-inf"), ["least"])
+    found = nearest.union(search(rest))
     rank = F.row_number().over(W.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
