@@ -443,6 +443,33 @@ SELECT {_CURATED_22}, (SELECT any_value(a.Home_City) FROM accounts a WHERE a.Acc
 FROM curated c"""
 
 # Queries whose stored result equals a layer stated above.
+MATCH_MERCHANT_DIRECTORY_SQL = f"""WITH {_CLEANSED},
+entries AS (SELECT lower(trim(Merchant_Name, ' ')) AS e, * EXCLUDE (Merchant_Name) FROM merchants),
+fits AS (SELECT t.Transaction_ID, t.Amount, m.Merchant_Code, m.Min_Amount, m.Max_Amount, row_number() OVER (
+    PARTITION BY t.Transaction_ID ORDER BY length(m.e) DESC NULLS LAST, CASE WHEN m.Pool = 'global' THEN 2
+      WHEN m.Pool NOT IN ('domestic', 'international') THEN 9 WHEN (m.Pool = 'domestic') = coalesce(t.Country = 'UK', false) THEN 1 ELSE 3 END,
+      m.Merchant_Code) AS n
+  FROM cleansed t LEFT JOIN entries m ON m.e <> '' AND (lower(trim(t.Merchant_Name, ' ')) = m.e OR starts_with(lower(trim(t.Merchant_Name, ' ')), m.e || ' ')))
+SELECT Transaction_ID, Merchant_Code, CASE WHEN Amount + Min_Amount + Max_Amount IS NOT NULL THEN Amount BETWEEN Min_Amount AND Max_Amount END AS In_Range
+FROM fits WHERE n = 1"""
+
+TRACE_COMMON_MERCHANTS_SQL = f"""WITH {_CURATED},
+firsts AS (SELECT Account_Number, min("Timestamp") AS f FROM curated WHERE Is_Fraud GROUP BY ALL),
+uses AS (SELECT c.Merchant_Name, c.Account_Number, coalesce(bool_or(f <= c."Timestamp" + INTERVAL 720 HOUR), false) AS hit
+  FROM curated c LEFT JOIN firsts USING (Account_Number)
+  WHERE c.Account_Number IS NOT NULL AND upper(c.Merchant_Name) NOT IN ('', 'N/A') AND (f IS NULL OR c."Timestamp" < f) GROUP BY ALL)
+SELECT Merchant_Name, count(*) AS Accounts, count_if(hit) AS Hit_Accounts, count_if(hit) / count(*) AS Hit_Rate FROM uses GROUP BY Merchant_Name"""
+
+BUILD_TRAINING_FEATURES_SQL = f"""WITH {_CLEANSED},
+pairs AS (SELECT t.Transaction_ID, t.Account_Number, t."Timestamp", t.Merchant_Name, t.Country, e."Timestamp" AS seen, e.Status AS st, e.Amount AS amt,
+    e.Merchant_Name AS mer, e.Country AS cou, coalesce(e."Timestamp" >= t."Timestamp" - INTERVAL 720 HOUR, false) AS recent
+  FROM cleansed t LEFT JOIN cleansed e ON e.Account_Number = t.Account_Number AND e."Timestamp" < t."Timestamp" WHERE t.Account_Number IS NOT NULL)
+SELECT Transaction_ID, Account_Number, "Timestamp", count_if(recent) AS Recent_Rows, count_if(recent AND st = 'DECLINED') AS Recent_Declines,
+  count(DISTINCT mer) FILTER (recent) AS Recent_Merchants, CAST(sum(CAST(round(amt * 100) AS BIGINT)) FILTER (recent) AS DOUBLE) / 100 / count(amt) FILTER (recent) AS Recent_Mean_Amount,
+  NOT coalesce(bool_or(mer = Merchant_Name), false) AS New_Merchant, NOT coalesce(bool_or(cou = Country), false) AS New_Country,
+  (epoch_us("Timestamp") - epoch_us(max(seen))) // 1000000 AS Idle_Seconds
+FROM pairs GROUP BY Transaction_ID, Account_Number, "Timestamp", Merchant_Name, Country"""
+
 RUN_LAYERS_FROM_RAW_SQL = CURATE_TRANSACTIONS_SQL
 RERUN_SINGLE_MONTH_SQL = CURATE_TRANSACTIONS_SQL
 RESUME_LAYERS_AFTER_STOP_SQL = CURATE_TRANSACTIONS_SQL

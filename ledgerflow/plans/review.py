@@ -6,6 +6,7 @@ DataFrame over the stored ``raw_transactions``.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import RuleConfig
 from ledgerflow.operators.cleanse import add_calendar, dedupe, normalise, split_valid_time
+from ledgerflow.operators.labels import first_match
 from ledgerflow.operators.rules import foreign, fraud_rules, monitor_rules
 from ledgerflow.plans.layers import curate, features_for_rules, label
 from ledgerflow.plans.queries import cleansed, curated, hot_series_from_raw, raw
@@ -129,3 +131,40 @@ def restated_since_month_close(spark: SparkSession, tables_dir: str) -> DataFram
     change = F.when(F.col("_Close").isNull(), "added").when(F.col("_Final").isNull(), "removed").when(~same, "changed")
     return both.withColumn("Change", change).filter(F.col("Change").isNotNull()).select(
         *key, "Change", *[f"{prefix}_{c}" for c in shown for prefix in ("Close", "Final")])
+
+
+#: Thresholds to try, by rule: the setting they change and its values.
+TRIALS = {
+    "repeated_declines": ("decline_min_count", (2, 3, 4, 5)),
+    "foreign_burst": ("burst_min_count", (2, 3, 4)),
+    "high_amount": ("high_amount", (1000, 1500, 2000, 3000)),
+    "impossible_travel": ("travel_gap_s", (900, 1800, 3600)),
+    "back_to_back": ("retry_gap_s", (300, 600, 1200)),
+    "night_high": ("night_amount", (500, 1000, 2000)),
+    "high_velocity": ("velocity_low", (3, 4, 5, 6)),
+}
+
+
+def threshold_effects(rows: DataFrame, trials: dict[str, tuple[str, tuple[int, ...]]] = TRIALS, cfg: RuleConfig = RuleConfig()) -> DataFrame:
+    """Fraud, monitored and changed rows for each trial threshold, all other rules as in ``cfg``.
+
+    No window depends on these thresholds and gaps are those of true neighbours, so the features are made once and
+    every trial is counted in the same pass.
+    """
+    def types(c: RuleConfig) -> tuple[Column, Column]:
+        fraud = first_match(fraud_rules(c))
+        return fraud, first_match([*monitor_rules(c), ("foreign_activity", foreign(c) & (fraud == ""))])
+
+    featured = features_for_rules(rows, cfg)
+    cases = [(rule, value, replace(cfg, **{setting: value})) for rule, (setting, values) in trials.items() for value in values]
+    now = types(cfg)
+    labelled = featured.select(now[0].alias("f"), now[1].alias("m"), *[t.alias(f"{n}{k}") for k, (*_, c) in enumerate(cases) for n, t in zip("fm", types(c))])
+    counts = [F.struct(F.lit(rule).alias("Rule"), F.lit(value).cast("long").alias("Threshold"), F.count_if(F.col(f"f{k}") != "").alias("Fraud_Rows"),
+                       F.count_if(F.col(f"m{k}") != "").alias("Monitor_Rows"),
+                       F.count_if((F.col(f"f{k}") != F.col("f")) | (F.col(f"m{k}") != F.col("m"))).alias("Changed_Rows")) for k, (rule, value, _) in enumerate(cases)]
+    return labelled.agg(F.array(*counts).alias("c")).select(F.inline("c"))
+
+
+def compare_rule_thresholds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each trial threshold would do to the year's labels."""
+    return threshold_effects(cleansed(spark, tables_dir))

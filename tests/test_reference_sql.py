@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from ledgerflow.plans import catalog, generation, queries, review
+from ledgerflow.plans import catalog, generation, merchants, queries, review, training
 from ledgerflow.plans.reference_sql import by_query
 from ledgerflow.streaming import queries as stream_queries
 from tests.compare import duck, duck_rows, spark_rows
@@ -12,7 +12,7 @@ from tests.compare import duck, duck_rows, spark_rows
 SQL = by_query()
 # The resume query stages a stopped run first; it is exercised with the stored-layer tests.
 FUNCTIONS = {
-    name: next((getattr(m, name) for m in (queries, review, catalog, generation, stream_queries) if hasattr(m, name)), None)
+    name: next((getattr(m, name) for m in (queries, review, merchants, training, catalog, generation, stream_queries) if hasattr(m, name)), None)
     for name in SQL
 }
 NAMES = sorted(n for n, f in FUNCTIONS.items() if f is not None)

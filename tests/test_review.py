@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
-from ledgerflow.plans.review import alert_cases
+from ledgerflow.config import RuleConfig
+from ledgerflow.plans.layers import curate
+from ledgerflow.plans.queries import cleansed
+from ledgerflow.plans.review import TRIALS, alert_cases, compare_rule_thresholds
 
 
 def test_cases_run_over_midnight_and_split_at_the_gap(spark):
@@ -24,3 +28,15 @@ def test_cases_run_over_midnight_and_split_at_the_gap(spark):
     assert found == {"a": (3, 1, 2, 2.0, ["high_amount", "night_high"]), "d": (1, 1, 0, None, ["high_amount"]),
                      "e": (1, 0, 1, 1.0, ["night_high"]), "f": (1, 0, 1, 1.0, ["night_high"])}
     assert alert_cases(labelled.limit(0)).count() == 0
+
+
+def test_trial_thresholds_equal_labelling_again(spark, sf001):
+    rows, now = {(r.Rule, r.Threshold): r for r in compare_rule_thresholds(spark, sf001).collect()}, RuleConfig()
+    assert len(rows) == sum(len(values) for _, values in TRIALS.values())
+    assert all(rows[rule, getattr(now, setting)].Changed_Rows == 0 for rule, (setting, _) in TRIALS.items())
+    base = cleansed(spark, sf001).checkpoint()
+    usual = {r.Transaction_ID: (r.Fraud_Type, r.Monitor_Type) for r in curate(base).collect()}
+    for rule, value in (("impossible_travel", 3600), ("back_to_back", 1200), ("repeated_declines", 2), ("high_velocity", 3)):
+        labels = curate(base, replace(now, **{TRIALS[rule][0]: value}), skew=None).collect()
+        want = (sum(r.Is_Fraud for r in labels), sum(r.Need_Monitor for r in labels), sum(usual[r.Transaction_ID] != (r.Fraud_Type, r.Monitor_Type) for r in labels))
+        assert tuple(rows[rule, value])[2:] == want, rule
