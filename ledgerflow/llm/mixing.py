@@ -4,8 +4,9 @@ A word is spelled bit by bit. Five predictors look up how often the next bit was
 last bytes and after the whole beginning of the word, in hashed count tables; three of them also
 know the class of the frequent word read last, which tells languages and topics apart. Their log
 odds are added with weights, and which weights apply (the gate) depends on how much two of the
-contexts have been seen. The weights follow the coding error of all training words, summed over the
-tasks in each of a few passes. A word costs the same wherever the same class is in force: each distinct pair of word and
+contexts have been seen. The weights are learned online, in one pass over all training words: groups of words
+are read in a fixed order, every few thousand of them correct the weights by their coding error, and the
+groups' last weights are averaged. A word costs the same wherever the same class is in force: each distinct pair of word and
 class is spelled once, and a text's score is the sum over its words.
 
 Counts cover every training text. Words are told apart by 64-bit hashes in the joins.
@@ -38,12 +39,12 @@ _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 @dataclass(frozen=True)
 class MixingConfig:
     """``table_bits``: log2 of the slots of each count table. ``frequent``: words with at least this
-    share of all tokens are sent to every task, which its inverse bounds. The mixing weights take at
-    most ``passes`` passes over the training words. ``markers`` frequent words form ``classes``."""
+    share of all tokens are sent to every task, which its inverse bounds. The mixing weights are learned from
+    groups of about ``group_words`` words. ``markers`` frequent words form ``classes``."""
 
     table_bits: int = 21
     frequent: float = 1e-6
-    passes: int = 6
+    group_words: int = 50_000
     words_per_task: int = 1_000_000
     markers: int = 1000
     classes: int = 6
@@ -122,56 +123,48 @@ class Mixer:
         inputs = np.concatenate((_odds(zero, one), np.full((1, len(bit)), BIAS, np.float32)))
         return inputs, _level(zero[-1] + one[-1], 5) * 6 + _level(zero[-2] + one[-2], 5)
 
-    def error(self, words: list[bytes], classes: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        """Coding cost, its slope and its curvature by the weights of each gate (gate, 1 + k + k * k), every word left out of its own counts."""
+    def learn(self, words: list[bytes], classes: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        """Correct the weights of each gate after every few thousand words; returns the evidence of each gate.
+
+        A correction is a Newton step with the curvature of all words so far, so it gets finer as evidence
+        grows. Every word is left out of its own counts.
+        """
         k = len(self.weights)
-        total = np.zeros((_GATES, 1 + k + k * k))
+        weights, bend = self.weights.astype(np.float64), np.tile(np.eye(k), (_GATES, 1, 1))
         for part, slots, bit, owner in spell(words, classes, self.bits):
             inputs, gate = self._left_out(slots, bit)
-            n, odds = weight[part][owner], np.einsum("kn,kn->n", inputs, self.weights[:, gate]).clip(-20, 20)
+            n, odds = weight[part][owner], np.einsum("kn,kn->n", inputs, weights.astype(np.float32)[:, gate]).clip(-20, 20)
             one = 1 / (1 + np.exp(-odds))
-            total[:, 0] += np.bincount(gate, n * np.log1p(np.exp(np.where(bit, -odds, odds))), _GATES)
-            miss, bend = n * (bit - one), n * one * (1 - one)
             order = np.argsort(gate, kind="stable")
             edges = np.searchsorted(gate[order], np.arange(_GATES + 1))
-            inputs, miss, bend = inputs[:, order].astype(np.float64), miss[order], bend[order]
+            inputs, miss, sure = inputs[:, order].astype(np.float64), (n * (bit - one))[order], (n * one * (1 - one))[order]
             for g in np.flatnonzero(np.diff(edges)):
-                x = inputs[:, edges[g]:edges[g + 1]]
-                total[g, 1:k + 1] += x @ miss[edges[g]:edges[g + 1]]
-                total[g, k + 1:] += ((x * bend[edges[g]:edges[g + 1]]) @ x.T).ravel()
-        return total
-
-
-def _fit_weights(words: DataFrame, shared: Broadcast[Mixer], start: np.ndarray, passes: int) -> np.ndarray:
-    """Weights with the least coding cost over all ``words`` (word, class, n), by Newton steps for each gate.
-
-    A step that makes a gate worse is halved; the weights returned are the best that were tried.
-    """
-    k = len(start)
-    tried, best, step = start.astype(np.float64), start.astype(np.float64), np.zeros(start.shape)
-    least = np.full(_GATES, np.inf)
-    for _ in range(passes):
-        def run(batches: Iterator[pd.DataFrame], weights: np.ndarray = tried.astype(np.float32)) -> Iterator[pd.DataFrame]:
-            now, total = Mixer(shared.value.bits, shared.value.counts, weights), np.zeros((_GATES, 1 + k + k * k))
-            for batch in batches:
-                total += now.error(batch["word"].tolist(), batch["class"].to_numpy(np.int64), batch["n"].to_numpy(np.float64))
-            yield pd.DataFrame({"total": [total.tobytes()]})
-
-        total = sum((np.frombuffer(t).reshape(_GATES, -1) for t in words.mapInPandas(run, "total binary").toPandas()["total"]), np.zeros((_GATES, 1 + k + k * k)))
-        better = total[:, 0] < least
-        gain = 0.0
-        for g in range(_GATES):
-            if better[g]:
-                best[:, g], least[g] = tried[:, g], total[g, 0]
-                bend = total[g, k + 1:].reshape(k, k)
-                step[:, g] = np.linalg.solve(bend + np.eye(k) * (1 + 1e-6 * np.trace(bend)), total[g, 1:k + 1])
-                gain += step[:, g] @ total[g, 1:k + 1]
-            else:
-                step[:, g] /= 2
-        if better.all() and gain < 1e-5 * least.sum():
-            break
-        tried = best + step
-    return best.astype(np.float32)
+                here = slice(edges[g], edges[g + 1])
+                x = inputs[:, here]
+                bend[g] += (x * sure[here]) @ x.T
+                weights[:, g] += np.linalg.solve(bend[g], x @ miss[here])
+        self.weights = weights.astype(np.float32)
+        return bend.trace(axis1=1, axis2=2) - k
+
+
+def _learn_weights(words: DataFrame, shared: Broadcast[Mixer], start: np.ndarray, group_words: int) -> np.ndarray:
+    """Weights learned from all ``words`` (word, class, n); groups and their order follow from the words alone."""
+    groups = max(1, -(-words.count() // group_words))
+    place = F.xxhash64("word", "class")
+
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("place")
+        mixer = Mixer(shared.value.bits, shared.value.counts, start)
+        seen = mixer.learn(rows["word"].tolist(), rows["class"].to_numpy(np.int64), rows["n"].to_numpy(np.float64))
+        return pd.DataFrame({"group": rows["group"].iloc[:1], "seen": [seen.tobytes()], "weights": [mixer.weights.astype(np.float64).tobytes()]})
+
+    learned = (words.withColumns({"place": place, "group": F.pmod(place, F.lit(groups))}).groupBy("group")
+               .applyInPandas(run, "group long, seen binary, weights binary").toPandas().sort_values("group"))
+    total, evidence = start * 1e-6, np.full(_GATES, 1e-6)
+    for seen, weights in zip(learned["seen"], learned["weights"]):
+        total = total + np.frombuffer(weights).reshape(start.shape) * np.frombuffer(seen)
+        evidence = evidence + np.frombuffer(seen)
+    return (total / evidence).astype(np.float32)
 
 
 def _word_table(docs: DataFrame, markers: WordClasses, classes: int) -> DataFrame:
@@ -223,11 +216,9 @@ def _count_bits(words: DataFrame, config: MixingConfig) -> np.ndarray:
         for batch in batches:
             c = batch["n"].to_numpy(np.float64)
             for part, slots, bit, owner in spell(batch["word"].tolist(), batch["class"].to_numpy(), config.table_bits):
-                weight = c[part][owner]
+                weight, half = c[part][owner].astype(np.float32), bit * np.int32(shape[2])
                 for k, at in enumerate(slots):
-                    for value in (0, 1):
-                        mine = bit == value
-                        np.add.at(counts[k, value], at[mine], weight[mine].astype(np.float32))
+                    np.add.at(counts[k].reshape(-1), at + half, weight)
         flat = counts.reshape(-1, piece)
         used = np.flatnonzero(flat.any(axis=1))
         yield pd.DataFrame({"piece": used, "counts": [flat[k].tobytes() for k in used]})
@@ -270,7 +261,7 @@ def score_documents(docs: DataFrame, learn: Column, id_col: str = "doc_id", text
     frequent = max(config.frequent * total, 1.0)
     start = np.full((len(CONTEXTS) + 1, _GATES), 0.25, np.float32)
     shared = spark.sparkContext.broadcast(Mixer(config.table_bits, _count_bits(dealt, config), start))
-    weights = _fit_weights(known.drop("key"), shared, start, config.passes)
+    weights = _learn_weights(known.drop("key"), shared, start, config.group_words)
 
     @F.pandas_udf("double")
     def word_score(column: pd.Series, classes: pd.Series) -> pd.Series:
