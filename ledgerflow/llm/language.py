@@ -129,11 +129,17 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         config: LanguageConfig = LanguageConfig()) -> Languages:
     """Learn from up to ``config.sample_docs`` documents of each language, the same on every run.
 
+    Only the ids of those documents, so many for each language, are sent to all tasks; texts stay where they are.
+
     Rows without text, language or id are not used. Without any, every text is of unknown language.
     """
     marked = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("body")).dropna()
-    rank = F.row_number().over(W.partitionBy("lang").orderBy(F.xxhash64("id"), "id"))
-    chosen = marked.select("id", "lang").withColumn("rank", rank).filter(F.col("rank") <= config.sample_docs).select("id", "lang").distinct()
+    # First within parts of a language, so that no task sorts all rows of a common one.
+    chosen = marked.select("id", "lang", F.xxhash64("id").alias("order")).withColumn("part", F.pmod("order", F.lit(64)))
+    for group in (["lang", "part"], ["lang"]):
+        rank = F.row_number().over(W.partitionBy(*group).orderBy("order", "id"))
+        chosen = chosen.withColumn("rank", rank).filter(F.col("rank") <= config.sample_docs)
+    chosen = chosen.select("id", "lang").distinct()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -150,7 +156,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
                 used = np.flatnonzero(both)
                 yield pd.DataFrame({"lang": lang, "slot": used, "n": both[used]})
 
-    counts = (marked.join(chosen, ["id", "lang"], "left_semi").mapInPandas(run, "lang string, slot long, n long")
+    counts = (marked.join(F.broadcast(chosen), ["id", "lang"], "left_semi").mapInPandas(run, "lang string, slot long, n long")
               .groupBy("lang", "slot").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(counts["lang"].unique())
     table = np.zeros((config.slots + len(_NAMES), len(names)))
