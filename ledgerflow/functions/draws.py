@@ -47,8 +47,3 @@ def uniform_int(lo: Column | int, hi: Column | int, seed: int, purpose: str,
 def choice_index(n: Column | int, seed: int, purpose: str, *keys: str | Column | int) -> Column:
     """A uniform index in [0, n)."""
     return uniform_int(0, (n if isinstance(n, Column) else F.lit(int(n))) - 1, seed, purpose, *keys)
-
-
-def round_cents(c: Column) -> Column:
-    """Two decimals, half away from zero."""
-    return F.round(c, 2)

@@ -19,9 +19,3 @@ def parse_event_time(c: str | Column, formats: Sequence[str] = TIMESTAMP_FORMATS
     """
     col = F.trim(F.col(c) if isinstance(c, str) else c)
     return F.coalesce(*[F.try_to_timestamp(col, F.lit(f)) for f in formats])
-
-
-def epoch_seconds(c: str | Column) -> Column:
-    """Whole epoch seconds of a timestamp (fractions dropped)."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.unix_seconds(col)

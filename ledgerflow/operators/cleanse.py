@@ -46,12 +46,6 @@ def split_valid_time(df: DataFrame, col: str = "Timestamp",
     return valid, rejected
 
 
-def parse_timestamp(df: DataFrame, col: str = "Timestamp",
-                    formats: Sequence[str] = TIMESTAMP_FORMATS) -> DataFrame:
-    """Replaces the text event time by a timestamp (NULL where no format reads it)."""
-    return df.withColumn(col, parse_event_time(col, formats))
-
-
 def to_utc(df: DataFrame, col: str = "Timestamp", source_tz: str = "UTC") -> DataFrame:
     """Shifts a wall-clock time in ``source_tz`` to UTC; identity for UTC."""
     if source_tz == "UTC":

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,10 +20,6 @@ def first_match(rules: Sequence[tuple[str, Column]], default: str = "") -> Colum
     return F.lit(default) if chain is None else chain.otherwise(F.lit(default))
 
 
-def any_match(rules: Sequence[tuple[str, Column]]) -> Column:
-    return F.coalesce(reduce(lambda a, b: a | b, [p for _, p in rules]), F.lit(False))
-
-
 def flag_fraud(df: DataFrame, cfg: RuleConfig = RuleConfig()) -> DataFrame:
     """``Is_Fraud`` and ``Fraud_Type``; the flag is true exactly when the type is set."""
     rules = fraud_rules(cfg)

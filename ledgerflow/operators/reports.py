@@ -16,10 +16,6 @@ def monthly_counts(df: DataFrame) -> DataFrame:
     return df.groupBy("year_month").agg(F.count(F.lit(1)).alias("n"))
 
 
-def order_by_time(df: DataFrame) -> DataFrame:
-    return df.orderBy("Timestamp", "Transaction_ID")
-
-
 def preview(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
     """First ``n`` rows; with ``order_by`` the result is repeatable (a top-k, not a scan)."""
     return (df.orderBy(*order_by) if order_by else df).limit(n)

@@ -23,12 +23,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def read_month(spark: SparkSession, path: str, year_month: str | None = None,
-               fmt: str = "parquet") -> DataFrame:
-    """Scan a layer stored by month; a month filter prunes to that partition's folder."""
-    df = spark.read.format(fmt).load(path)
-    if year_month is not None:
-        df = df.filter(F.col("year_month") == F.lit(year_month))
-    return df

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from ledgerflow.generate.render import to_raw_text
+from ledgerflow.operators import cleanse as cleanse_ops
 from ledgerflow.operators.cleanse import cast_columns, category_column, cleanse, dedupe
 from ledgerflow.schemas import RAW_SCHEMA
 
@@ -112,3 +113,11 @@ def test_cleansing_is_idempotent_through_the_raw_text_form(spark, sf001):
                                                  "Ingested_At": F.current_timestamp()})
     again = cleanse(again_raw)[0]
     assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+
+
+def test_local_wall_clock_times_become_utc(spark):
+    """Summer and winter time, and the identity for UTC."""
+    rows = spark.sql("SELECT timestamp'2024-07-01 12:00:00' AS Timestamp UNION ALL SELECT timestamp'2024-01-01 12:00:00' UNION ALL SELECT NULL")
+    shifted = cleanse_ops.to_utc(rows, source_tz="Europe/Paris")
+    assert [str(r[0]) for r in shifted.selectExpr("string(Timestamp) AS t").orderBy("t").collect()] == ["None", "2024-01-01 11:00:00", "2024-07-01 10:00:00"]
+    assert cleanse_ops.to_utc(rows) is rows

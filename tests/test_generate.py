@@ -12,7 +12,7 @@ from ledgerflow.generate.accounts import assign_accounts, enrich_accounts, gener
 from ledgerflow.generate.dims import prepare_dimensions
 from ledgerflow.generate.scenarios import SCENARIOS
 from ledgerflow.generate.year import generate_year_with_origins, prepare_generation
-from ledgerflow.plans import generated
+from ledgerflow.plans import detector, generated
 from ledgerflow.plans import generation as g
 from ledgerflow.sources.tables import read_table
 
@@ -181,3 +181,26 @@ def test_a_generated_year_keeps_the_ledger_and_a_broken_one_is_found(spark, sf00
 def test_the_plan_of_a_year_is_small(spark, sf001):
     plan = g.generate_transaction_year(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 40
+
+
+def test_the_detector_finds_at_least_what_the_rules_find(spark, sf001):
+    rows = {r.Scenario: r for r in detector.train_scenario_detector(spark, sf001).collect()}
+    assert set(rows) == {*SCENARIOS, "ordinary"}
+    alerts = sum(r.Rule_Rows for r in rows.values())
+    assert alerts == sum(r.Model_Rows for r in rows.values()) > 0
+    injected = [rows[name] for name in SCENARIOS]
+    assert sum(r.Model_Rows for r in injected) >= sum(r.Rule_Rows for r in injected)
+
+
+def test_the_highest_scores_are_chosen_with_ties(spark):
+    rows = spark.range(1000).selectExpr("string(id) AS Transaction_ID", "(id % 10) / 10 AS score")
+    for n in (0, 150, 1000):
+        scores = sorted((float(r.score) for r in detector.highest(rows, n).filter("Chosen").collect()), reverse=True)
+        assert scores == sorted(((k % 10) / 10 for k in range(1000)), reverse=True)[:n]
+
+
+def test_layers_from_a_generated_pool_hold_every_generated_row(spark, sf001):
+    stored = g.run_layers_with_generation(spark, sf001)
+    counts = stored.agg(F.count("*").alias("n"), F.count_distinct("Transaction_ID").alias("ids"), F.count_distinct("year_month").alias("months"),
+                        F.count_if("Is_Fraud").alias("fraud"), F.count_distinct("Account_Number").alias("accounts")).first()
+    assert counts.n == counts.ids and counts.months == 12 and counts.fraud > 0 and counts.accounts > 9

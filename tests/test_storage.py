@@ -12,7 +12,7 @@ from ledgerflow.config import RuleConfig
 from ledgerflow.operators.cleanse import cleanse
 from ledgerflow.plans.layers import curate
 from ledgerflow.plans.queries import cleansed, raw
-from ledgerflow.plans.storage import (landings, merge_batch, merge_batches, merge_landing, publish_landing, read_export, read_layer,
+from ledgerflow.plans.storage import (landings, merge_batch, merge_batches, merge_landing, publish_landing, read_export, read_layer, read_quarantine,
                                        rerun_month, run_layers)
 from ledgerflow.schemas import CLEANSED_SCHEMA, CURATED_SCHEMA, RAW_CSV_SCHEMA
 from ledgerflow.sources.sinks import export_csv_monthly, read_csv_layer
@@ -34,6 +34,7 @@ def test_run_layers_stores_every_layer_and_reruns_identically(spark, sf001, scra
     assert same(read_layer(spark, scratch_dir, "cleansed"), cleansed(spark, sf001))
     months = sorted(p.name for p in Path(scratch_dir, "export", "curated").iterdir() if p.is_dir())
     assert months and all(len(list(Path(scratch_dir, "export", "curated", m).glob("*.csv"))) == 1 for m in months)
+    assert read_quarantine(spark, scratch_dir).count() == cleanse(r)[1].count()
     again = run_layers(r, scratch_dir)
     assert same(again, curate(cleansed(spark, sf001)))
 

@@ -14,7 +14,7 @@ from ledgerflow.plans.queries import cleansed
 from ledgerflow.schemas import RAW_SCHEMA
 from ledgerflow.sources.tables import read_table
 from ledgerflow.streaming.cleanse_stream import read_stream_cleansed, run_stream_cleanse, run_stream_monthly_counts
-from ledgerflow.streaming.curate_stream import MIN_TS, CurateStream, run_stream_curate
+from ledgerflow.streaming.curate_stream import MIN_TS, CurateStream, read_late, run_stream_curate
 from tests.compare import duck, duck_rows, spark_rows
 
 
@@ -50,6 +50,7 @@ def test_stream_curate_across_restarts_equals_labels_of_accepted_rows(spark, sf0
         run_stream_cleanse(spark, landing, root)
         out = run_stream_curate(spark, root)
     assert out.groupBy("Transaction_ID").count().filter("count > 1").count() == 0
+    assert out.count() + read_late(spark, root).count() == read_stream_cleansed(spark, root).count()
     cols, got = spark_rows(out)
     assert got == duck_rows(duck(sf001), STREAM_CURATE_TRANSACTIONS_SQL, cols)
 
