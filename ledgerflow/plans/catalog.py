@@ -45,7 +45,7 @@ def first_load(accounts: DataFrame, raw: DataFrame, database: str = DATABASE, cf
     write_table(accounts, f"{database}.accounts")
     write_table(raw, f"{database}.raw", month_col="Load_Month")
     write_table(cleanse(spark.table(f"{database}.raw"))[0], f"{database}.cleansed", month_col="year_month")
-    write_table(curate(spark.table(f"{database}.cleansed"), cfg), f"{database}.curated", month_col="year_month")
+    write_table(curate(spark.table(f"{database}.cleansed"), cfg), f"{database}.curated", month_col="year_month", gathered=cfg.scope == "month")
 
 
 def add_folders(raw: DataFrame, database: str = DATABASE, cfg: RuleConfig = RuleConfig()) -> dict[str, bool]:

@@ -15,7 +15,7 @@ from ledgerflow.plans.queries import cleansed, raw
 from ledgerflow.plans.storage import (landings, merge_batch, merge_batches, merge_landing, publish_landing, read_export, read_layer, read_quarantine,
                                        rerun_month, run_layers)
 from ledgerflow.schemas import CLEANSED_SCHEMA, CURATED_SCHEMA, RAW_CSV_SCHEMA
-from ledgerflow.sources.sinks import export_csv_monthly, read_csv_layer
+from ledgerflow.sources.sinks import export_csv_monthly, export_stored_months, read_csv_layer
 from ledgerflow.sources.versions import changed_months, publish, read_version, versions
 
 
@@ -39,6 +39,37 @@ def test_run_layers_stores_every_layer_and_reruns_identically(spark, sf001, scra
     assert same(again, curate(cleansed(spark, sf001)))
 
 
+def test_stored_months_are_exported_without_a_shuffle_and_others_disappear(spark, scratch_dir):
+    rows = spark.range(0, 4000, 1, 4).select(F.col("id").alias("n"), F.concat(F.lit("2024_0"), F.col("id") % 4 + 1).alias("year_month"))
+    rows.write.partitionBy("year_month").parquet(f"{scratch_dir}/layer")
+    layer, months = spark.read.parquet(f"{scratch_dir}/layer"), ["2024_01", "2024_02", "2024_03", "2024_04"]
+    export_stored_months(layer, f"{scratch_dir}/csv", months)
+    export_stored_months(layer, f"{scratch_dir}/csv", months[:3])
+    files = sorted(p.parent.name for p in Path(scratch_dir, "csv").rglob("*.csv"))
+    assert files == [f"year_month={m}" for m in months[:3]]
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/csv").selectExpr("cast(n as long) n", "year_month")
+    assert same(back, layer.filter("year_month != '2024_04'"))
+
+
+def test_labelled_rows_lie_together_by_month(spark):
+    # Payments made up for the test: 500 accounts, each with one in every month.
+    rows = spark.range(6000).select(
+        F.col("id").cast("string").alias("Transaction_ID"), (F.col("id") % 500).alias("Account_Number"),
+        F.add_months(F.lit("2024-01-05"), F.floor(F.col("id") / 500).cast("int")).cast("timestamp").alias("Timestamp"))
+    rows = rows.withColumn("year_month", F.date_format("Timestamp", "yyyy_MM"))
+    rows = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in CLEANSED_SCHEMA.fields])
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        tasks = curate(rows).groupBy(F.spark_partition_id().alias("task")).agg(F.count_distinct("year_month").alias("months"))
+        assert tasks.agg(F.avg("months")).first()[0] < 6
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_rerun_replaces_only_its_month(spark, sf001, scratch_dir):
     r = raw(spark, sf001)
     run_layers(r, scratch_dir)
