@@ -194,3 +194,19 @@ def test_a_landing_reads_and_writes_only_months_it_can_change(spark, sf001, scra
     assert months == sorted({"2024_05", earlier.first().year_month})
     scans = [line for line in rows._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in line]
     assert scans and all("PartitionFilters: [year_month" in line for line in scans)
+
+
+def test_a_landing_shuffles_no_row_that_stays(spark, sf001, scratch_dir):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    base = cleansed(spark, sf001)
+    publish(base, f"{scratch_dir}/table")
+    table = read_version(spark, f"{scratch_dir}/table", CLEANSED_SCHEMA)
+    row = base.filter("year_month = '2024_05'").limit(1).checkpoint()
+    other = row.withColumns({"Transaction_ID": F.lit("A1"), "Type": F.lit("Other")})
+    rows, months = merge_landing(table, row.withColumn("Timestamp", F.col("Timestamp") - F.expr("interval 1 second")).union(other))
+    assert months == ["2024_05"] and rows.count() == base.filter("year_month = '2024_05'").count() + 1
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10KB")
+    try:
+        assert "Exchange hashpartitioning" not in rows.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
