@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.generate.render import to_raw_text
 from ledgerflow.operators import cleanse as cleanse_ops
-from ledgerflow.operators.cleanse import cast_columns, category_column, cleanse, dedupe
+from ledgerflow.operators.cleanse import cast_columns, category_column, cleanse, dedupe, repeated_ids, split_repeated, split_valid_time
 from ledgerflow.schemas import RAW_SCHEMA
 
 BASE = {
@@ -121,3 +121,13 @@ def test_local_wall_clock_times_become_utc(spark):
     shifted = cleanse_ops.to_utc(rows, source_tz="Europe/Paris")
     assert [str(r[0]) for r in shifted.selectExpr("string(Timestamp) AS t").orderBy("t").collect()] == ["None", "2024-01-01 11:00:00", "2024-07-01 10:00:00"]
     assert cleanse_ops.to_utc(rows) is rows
+
+
+def test_rows_alone_with_their_id_skip_deduplication(spark):
+    raw = raw_rows(spark, {}, {"Transaction_ID": "X", "Amount": 2.0}, {"Transaction_ID": " X ", "Amount": 1.0}, {"Transaction_ID": None},
+                   {"Transaction_ID": "N/A"}, {"Transaction_ID": "Y"}, {"Transaction_ID": "Y", "Timestamp": "junk"})
+    repeated = repeated_ids(raw)
+    alone, shared = split_repeated(split_valid_time(raw)[0], repeated)
+    assert sorted(r.Transaction_ID for r in alone.collect()) == ["AAA000000000", "Y"]
+    assert sorted(str(r.Transaction_ID) for r in shared.collect()) == [" X ", "N/A", "None", "X"]
+    assert sorted(cleanse(raw, repeated=repeated)[0].collect()) == sorted(cleanse(raw)[0].collect())

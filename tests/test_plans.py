@@ -36,6 +36,17 @@ def test_dedupe_limits_each_key_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in below
 
 
+def _first_of_union(df) -> str:
+    lines = _plan(df).splitlines()
+    at = next(i for i, line in enumerate(lines) if line.endswith("Union")) + 1
+    edge = lines[at][:lines[at].index(":-")] + "+-"
+    return "\n".join(lines[at:next(i for i in range(at, len(lines)) if lines[i].startswith(edge))])
+
+
+def test_cleansed_rows_alone_with_their_id_are_not_shuffled(spark, sf001):
+    assert "hashpartitioning(Transaction_ID" not in _first_of_union(cleansed(spark, sf001))
+
+
 @pytest.mark.parametrize("scope", ["month", "continuous"])
 def test_sliced_series_give_the_same_features(spark, sf001, scope):
     cfg = RuleConfig(scope=scope)
