@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.config import RuleConfig
-from ledgerflow.operators.cleanse import add_calendar, dedupe, normalise, split_valid_time
+from ledgerflow.operators.cleanse import add_calendar, dedupe, normalise, repeated_ids, split_repeated, split_valid_time
 from ledgerflow.operators.labels import first_match
 from ledgerflow.operators.rules import foreign, fraud_rules, monitor_rules
 from ledgerflow.plans.layers import curate, features_for_rules, label
@@ -106,17 +106,19 @@ def closing_view(raw_rows: DataFrame) -> DataFrame:
 
     A version of a transaction stands at the close of its month unless a version of an earlier time
     had arrived by then. Versions are first reduced to one per transaction and month, so an ID that
-    very many rows share leaves a row a month.
+    very many rows share leaves a row a month. Rows that are alone with their ID need only have arrived in time.
     """
     typed_columns = [c for c in CLEANSED_COLUMNS if c not in ("Date", "Time", "year_month")]
-    versions = normalise(split_valid_time(raw_rows)[0]).select(*typed_columns, "Ingested_At").transform(add_calendar)
+    alone, versions = (normalise(rows).select(*typed_columns, "Ingested_At").transform(add_calendar)
+                       for rows in split_repeated(split_valid_time(raw_rows)[0], repeated_ids(raw_rows)))
     key, close = ["Transaction_ID", "year_month"], month_close(F.col("year_month"))
     best = dedupe(versions.filter(F.col("Ingested_At") < close), key,
                   ["Timestamp"] + [c for c in typed_columns if c not in ("Transaction_ID", "Timestamp")])
     before = Window.partitionBy("Transaction_ID").orderBy("year_month").rowsBetween(Window.unboundedPreceding, -1)
     taken = (versions.groupBy(*key).agg(F.min("Ingested_At").alias("_seen"))
              .withColumn("_earlier", F.min("_seen").over(before)).filter(F.col("_earlier") < close).select(*key))
-    return best.join(taken, key, "left_anti").select(*CLEANSED_COLUMNS)
+    standing = best.join(taken, key, "left_anti")
+    return alone.filter(F.col("Ingested_At") < close).unionByName(standing).select(*CLEANSED_COLUMNS)
 
 
 def restated_since_month_close(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from ledgerflow.plans.layers import curate, features_for_rules
 from ledgerflow.plans.queries import cleansed
 from ledgerflow.plans.storage import read_layer, run_cleanse_stage
 from ledgerflow.plans.queries import raw
+from ledgerflow.plans.review import closing_view
 from ledgerflow.schemas import FEATURE_COLUMNS
 
 
@@ -47,6 +48,10 @@ def test_cleansed_rows_alone_with_their_id_are_not_shuffled(spark, sf001):
     assert "hashpartitioning(Transaction_ID" not in _first_of_union(cleansed(spark, sf001))
 
 
+def test_closing_rows_alone_with_their_id_are_not_shuffled(spark, sf001):
+    assert "hashpartitioning(Transaction_ID" not in _first_of_union(closing_view(raw(spark, sf001)))
+
+
 @pytest.mark.parametrize("scope", ["month", "continuous"])
 def test_sliced_series_give_the_same_features(spark, sf001, scope):
     cfg = RuleConfig(scope=scope)
