@@ -16,7 +16,7 @@ TOTALS = ("_rows", "_declines", "_cents", "_paid", "_merchants")
 def _changes(rows: DataFrame, recent_us: int) -> DataFrame:
     """What each row adds to its account's totals (at ``_at``) and takes away again once it is no longer recent.
 
-    A merchant counts from a use until the next one, or until the use is no longer recent.
+    A merchant counts from a use until the next one, or until the use is no longer recent. ``_use`` is set where the row itself stands.
     """
     again = F.lead("_at").over(Window.partitionBy("Account_Number", "Merchant_Name").orderBy("_at"))
     r = rows.withColumn("_again", again).withColumn("_last", F.coalesce(F.col("_again") != F.col("_at"), F.lit(True)))
@@ -27,11 +27,11 @@ def _changes(rows: DataFrame, recent_us: int) -> DataFrame:
     use = F.when(F.col("_last"), one).otherwise(0)
     old = F.col("_at") + recent_us
 
-    def change(at, values):
-        return F.struct(at.alias("_at"), *[F.coalesce(v, none).alias(n) for n, v in zip(TOTALS, values)])
+    def change(at, values, use_at=F.lit(None).cast("long")):
+        return F.struct(at.alias("_at"), *[F.coalesce(v, none).alias(n) for n, v in zip(TOTALS, values)], use_at.alias("_use"))
 
     ends = F.least(F.coalesce("_again", old), old)
-    events = F.array(change(F.col("_at"), [*own, use]), change(old, [-v for v in map(lambda v: F.coalesce(v, none), own)] + [none]),
+    events = F.array(change(F.col("_at"), [*own, use], F.col("_at")), change(old, [-v for v in map(lambda v: F.coalesce(v, none), own)] + [none]),
                      change(ends, [none] * 4 + [-use]))
     return r.select("Account_Number", F.inline(events))
 
@@ -45,10 +45,10 @@ def training_features(rows: DataFrame, recent_s: int = RECENT_S, slice_s: int =
     """
     rows = rows.filter(F.col("Account_Number").isNotNull()).withColumn("_at", F.unix_micros("Timestamp"))
     sliced = lambda df: df.withColumn("_slice", F.floor(F.col("_at") / (slice_s * 1_000_000)))
-    changes = sliced(_changes(rows, recent_s * 1_000_000))
     seen = [F.sum(t).alias(t) for t in TOTALS]
-    known = sliced(changes.groupBy("Account_Number", "_at").agg(*seen).withColumn("_use", F.lit(None).cast("long"))
-                   .unionByName(rows.groupBy("Account_Number", "_at").agg(F.max("_at").alias("_use")), allowMissingColumns=True))
+    # One shuffle serves the totals of moments, the running totals and the totals of slices.
+    changes = sliced(_changes(rows, recent_s * 1_000_000)).repartition("Account_Number", "_slice")
+    known = changes.groupBy("Account_Number", "_slice", "_at").agg(*seen, F.max("_use").alias("_use"))
     before = Window.partitionBy("Account_Number", "_slice").orderBy("_at").rangeBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy("Account_Number").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     per_slice = known.groupBy("Account_Number", "_slice").agg(*seen, F.max("_use").alias("_use"))
@@ -57,8 +57,13 @@ def training_features(rows: DataFrame, recent_s: int = RECENT_S, slice_s: int =
     total = lambda t: (F.coalesce(f"{t}_0", F.lit(0)) + F.coalesce(f"{t}_1", F.lit(0))).alias(t)
     past = inside.filter("_use IS NOT NULL").join(carried, ["Account_Number", "_slice"]).select(
         "Account_Number", "_at", *map(total, TOTALS), F.coalesce("_use_1", "_use_0").alias("_previous"))
-    first = lambda c: F.min("_at").over(Window.partitionBy("Account_Number", c)) == F.col("_at")
-    return (rows.withColumns({"New_Merchant": first("Merchant_Name"), "New_Country": first("Country")}).join(past, ["Account_Number", "_at"])
+    # First uses are joined to the moment they happen, so whole rows are shuffled once.
+    first = [rows.groupBy("Account_Number", c).agg(F.min("_at").alias("_at")).select("Account_Number", "_at", F.struct(F.lit(c).alias("kind"), F.col(c).alias("name")).alias("_first"))
+             for c in ("Merchant_Name", "Country")]
+    firsts = first[0].unionByName(first[1]).groupBy("Account_Number", "_at").agg(F.collect_list("_first").alias("_firsts"))
+    new = lambda c: F.coalesce(F.exists("_firsts", lambda f: (f["kind"] == c) & f["name"].eqNullSafe(F.col(c))), F.lit(False))
+    return (rows.join(past, ["Account_Number", "_at"]).join(firsts, ["Account_Number", "_at"], "left")
+            .withColumns({"New_Merchant": new("Merchant_Name"), "New_Country": new("Country")})
             .select("Transaction_ID", "Account_Number", "Timestamp", F.col("_rows").alias("Recent_Rows"), F.col("_declines").alias("Recent_Declines"),
                     F.col("_merchants").alias("Recent_Merchants"), F.try_divide(F.col("_cents") / 100, "_paid").alias("Recent_Mean_Amount"),
                     "New_Merchant", "New_Country", F.floor((F.col("_at") - F.col("_previous")) / 1_000_000).alias("Idle_Seconds")))

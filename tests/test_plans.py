@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerflow.config import RuleConfig, SkewConfig
@@ -10,6 +12,7 @@ from ledgerflow.plans.queries import cleansed
 from ledgerflow.plans.storage import read_layer, run_cleanse_stage
 from ledgerflow.plans.queries import raw
 from ledgerflow.plans.review import closing_view
+from ledgerflow.plans.training import build_training_features
 from ledgerflow.schemas import FEATURE_COLUMNS
 
 
@@ -52,6 +55,10 @@ def test_closing_rows_alone_with_their_id_are_not_shuffled(spark, sf001):
     assert "hashpartitioning(Transaction_ID" not in _first_of_union(closing_view(raw(spark, sf001)))
 
 
+def test_training_features_shuffle_whole_rows_for_no_window(spark, sf001):
+    assert not re.search(r"windowspecdefinition\(Account_Number#\d+L?, Country", _plan(build_training_features(spark, sf001)))
+
+
 @pytest.mark.parametrize("scope", ["month", "continuous"])
 def test_sliced_series_give_the_same_features(spark, sf001, scope):
     cfg = RuleConfig(scope=scope)
