@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.config import RuleConfig
 from ledgerflow.operators.cleanse import cleanse
-from ledgerflow.plans.layers import curate, prepare_session
+from ledgerflow.plans.layers import cleanse_layer, curate, prepare_session
 from ledgerflow.plans.storage import merge_landing
 from ledgerflow.sources.sinks import empty_month, insert_months, write_table
 from ledgerflow.sources.storage import ensure_checkpoint_dir, run_root
@@ -44,7 +44,7 @@ def first_load(accounts: DataFrame, raw: DataFrame, database: str = DATABASE, cf
     spark = prepare_session(raw.sparkSession)
     write_table(accounts, f"{database}.accounts")
     write_table(raw, f"{database}.raw", month_col="Load_Month")
-    write_table(cleanse(spark.table(f"{database}.raw"))[0], f"{database}.cleansed", month_col="year_month")
+    write_table(cleanse_layer(spark.table(f"{database}.raw"))[0], f"{database}.cleansed", month_col="year_month")
     write_table(curate(spark.table(f"{database}.cleansed"), cfg), f"{database}.curated", month_col="year_month", gathered=cfg.scope == "month")
 
 
@@ -63,7 +63,7 @@ def add_folders(raw: DataFrame, database: str = DATABASE, cfg: RuleConfig = Rule
     again = not raw.select("Load_Month").distinct().join(landed, "Load_Month", "left_semi").isEmpty()
     insert_months(raw, f"{database}.raw")
     if again:
-        cleansed = cleanse(spark.table(f"{database}.raw"))[0].checkpoint()
+        cleansed = cleanse_layer(spark.table(f"{database}.raw"))[0].checkpoint()
         changed = changed_months(cleansed, f"{database}.cleansed")
     else:
         cleansed, months = merge_landing(spark.table(f"{database}.cleansed"), cleanse(raw)[0])
