@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.generate.render import to_raw_text
 from ledgerflow.operators import cleanse as cleanse_ops
-from ledgerflow.operators.cleanse import cast_columns, category_column, cleanse, dedupe, repeated_ids, split_repeated, split_valid_time
+from ledgerflow.operators.cleanse import cast_columns, category_column, cleanse, dedupe, repeated_ids, rows_with_copies, split_repeated, split_valid_time
 from ledgerflow.schemas import RAW_SCHEMA
 
 BASE = {
@@ -131,3 +131,9 @@ def test_rows_alone_with_their_id_skip_deduplication(spark):
     assert sorted(r.Transaction_ID for r in alone.collect()) == ["AAA000000000", "Y"]
     assert sorted(str(r.Transaction_ID) for r in shared.collect()) == [" X ", "N/A", "None", "X"]
     assert sorted(cleanse(raw, repeated=repeated)[0].collect()) == sorted(cleanse(raw)[0].collect())
+
+
+def test_rows_alone_with_their_key_are_left_out_before_rows_are_compared(spark):
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 20 THEN 'twice' || id div 2 WHEN id < 23 THEN NULL ELSE 'once' || id END AS key")
+    found = {r.id for r in rows_with_copies(rows, F.xxhash64("key")).collect()}
+    assert set(range(23)) <= found and len(found) < 100
