@@ -178,6 +178,11 @@ def test_a_generated_year_keeps_the_ledger_and_a_broken_one_is_found(spark, sf00
     assert {"covered", "chain"} <= broken and "currency" not in broken
 
 
+def test_the_ledger_checks_move_no_text_but_the_keys(spark, sf001):
+    rows = generated.ledger_rows(read_table(spark, sf001, "raw_transactions"))
+    assert {c for c, t in rows.dtypes if t == "string"} == {"Transaction_ID", "Load_Month"}
+
+
 def test_the_plan_of_a_year_is_small(spark, sf001):
     plan = g.generate_transaction_year(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Relation [") <= 40
